@@ -41,10 +41,14 @@ def gapless_index(
     if ranges > 1:
         probs = [i / ranges for i in range(1, ranges)]
         edges = sorted(set(df.approxQuantile(order_col, probs, 0.0001)))
-    splits = [float("-inf"), *edges, float("inf")]
-    ranged = Bucketizer(
-        splits=splits, inputCol="_order_d", outputCol="_range"
-    ).transform(df.withColumn("_order_d", F.col(order_col).cast("double")))
+    with_order = df.withColumn("_order_d", F.col(order_col).cast("double"))
+    if edges:
+        splits = [float("-inf"), *edges, float("inf")]
+        ranged = Bucketizer(splits=splits, inputCol="_order_d", outputCol="_range").transform(
+            with_order
+        )
+    else:
+        ranged = with_order.withColumn("_range", F.lit(0.0))
     sizes = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.withColumn(
         "_offset",
