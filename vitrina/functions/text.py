@@ -66,3 +66,8 @@ def percent_encode(col: Column) -> Column:
     encoded = F.replace(encoded, F.lit("*"), F.lit("%2A"))
     encoded = F.replace(encoded, F.lit("%7E"), F.lit("~"))
     return F.replace(encoded, F.lit("%2F"), F.lit("/"))
+
+
+def two_decimals(col: Column) -> Column:
+    """A double with two decimals, rounded from its exact binary value (2.675 -> 2.67)."""
+    return F.regexp_replace(F.format_number(col, 2), ",", "")

@@ -64,3 +64,15 @@ def utc_text(col: Column, fmt: str) -> Column:
     spark = SparkSession.getActiveSession()
     zone = spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
     return F.date_format(F.to_utc_timestamp(col, zone), fmt)
+
+
+def materialize(df):
+    """Cut lineage: checkpoint ``df`` reliably under the shared folder.
+
+    Used where a frame that is costly to compute (a search, a replay state)
+    is read several times by the plan that follows.
+    """
+    spark = df.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
