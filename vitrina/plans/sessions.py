@@ -37,12 +37,17 @@ def session_hits(spark: SparkSession, base: str, actions: DataFrame) -> DataFram
     )
 
 
-def replay(spark: SparkSession, base: str, **kw) -> dict[str, DataFrame]:
-    actions = materialize(SS.with_epochs(decoded_actions(spark, base)))
+def replay_log(spark: SparkSession, base: str, log: DataFrame, **kw) -> dict[str, DataFrame]:
+    """Replay a raw action log; searches are answered from the index built from ``base``."""
+    actions = materialize(SS.with_epochs(SS.decode_actions(log)))
     hits = materialize(session_hits(spark, base, actions))
     return SS.replay(actions, hits, **kw)
 
 
+def replay(spark: SparkSession, base: str, **kw) -> dict[str, DataFrame]:
+    return replay_log(spark, base, read_table(spark, base, "session_actions"), **kw)
+
+
 def session_context(spark: SparkSession, base: str) -> DataFrame:
     return replay(spark, base)["context"]
 

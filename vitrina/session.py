@@ -2,8 +2,8 @@
 
 Jobs that write intermediate or output tables put them under the shared
 folder the cluster names in ``spark.checkpoint.dir``. The folder is read from
-the session and never invented here, so that on a cluster every executor sees
-the same storage.
+the session; only a local session without one gets a fresh folder of its
+own, so that on a cluster every executor sees the same storage.
 """
 
 from __future__ import annotations
@@ -21,9 +21,16 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; configure a shared folder for job outputs"
-        )
+        master = spark.sparkContext.master
+        if not master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; configure a shared folder for job outputs"
+            )
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/checkpoints"
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir() or path
     return path.rstrip("/")
 
 
