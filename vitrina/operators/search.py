@@ -18,13 +18,14 @@ from pyspark.sql import types as T
 
 from vitrina.functions.vectors import with_padded_unit
 from vitrina.operators.common import bounded_broadcast
+from vitrina.session import materialize
 
 DEFAULT_K = 5
 ITEM_BLOCK = 2048
 QUERY_BLOCK = 1024
 SCORE_PLACES = 6
 
-CANDIDATE_SCHEMA = "query_id long, item_id long, score double"
+CANDIDATE_SCHEMA = "query_id long, k int, item_id long, score double"
 
 
 def query_vectors(requests: DataFrame, text_width: int = 384, pad: int = 5) -> DataFrame:
@@ -62,8 +63,8 @@ def _score_block(metric: str, places: int):
 
     def score(items: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if items.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "item_id": [], "score": []}).astype(
-                {"query_id": "int64", "item_id": "int64", "score": "float64"}
+            return pd.DataFrame({"query_id": [], "k": [], "item_id": [], "score": []}).astype(
+                {"query_id": "int64", "k": "int32", "item_id": "int64", "score": "float64"}
             )
         items = items.sort_values("item_id", kind="stable")
         x = np.stack(items["vector"].to_numpy()).astype(np.float64)
@@ -86,6 +87,7 @@ def _score_block(metric: str, places: int):
         return pd.DataFrame(
             {
                 "query_id": queries["query_id"].to_numpy()[rows],
+                "k": queries["k"].to_numpy().astype(np.int32)[rows],
                 "item_id": item_ids[picked],
                 "score": scores[rows, picked],
             }
@@ -104,6 +106,25 @@ def blocked_topk(
 ) -> DataFrame:
     """Top-``k`` items per query within shared cells.
 
+    ``items``: ``cell_id, item_id, vector``; ``queries``: ``cell_id, query_id,
+    k, vector`` (a query may appear in several cells). Returns ``query_id,
+    rank, item_id, score`` ranked by score (descending for inner product,
+    ascending for squared L2), then item_id.
+    """
+    raw = blocked_topk_raw(items, queries, metric, item_block, query_block, places)
+    return rank_candidates(raw, metric)
+
+
+def blocked_topk_raw(
+    items: DataFrame,
+    queries: DataFrame,
+    metric: str = "ip",
+    item_block: int = ITEM_BLOCK,
+    query_block: int = QUERY_BLOCK,
+    places: int = SCORE_PLACES,
+) -> DataFrame:
+    """Unranked candidates: each query's best ``k`` per scored block.
+
     ``items``: ``cell_id, item_id, vector``; ``queries``: ``cell_id, query_id,
     k, vector`` (a query may appear in several cells). Returns ``query_id,
     rank, item_id, score`` ranked by score (descending for inner product,
@@ -131,22 +152,40 @@ def blocked_topk(
     )
     keys = ["cell_id", "_ib", "_qb"]
     score = _score_block(metric, places)
-    candidates = (
+    return (
         items_rep.groupBy(*keys)
         .cogroup(queries_rep.groupBy(*keys))
         .applyInPandas(lambda i, q: score(i, q), schema=CANDIDATE_SCHEMA)
     )
-    ks = queries.groupBy("query_id").agg(F.max("k").alias("_k"))
+
+
+def rank_candidates(candidates: DataFrame, metric: str = "ip", by: tuple[str, ...] = ()) -> DataFrame:
+    """Keep the best ``k`` candidates per query (and per ``by`` columns), numbered from 1."""
     direction = F.col("score").asc() if metric == "l2" else F.col("score").desc()
-    ranked = candidates.join(ks, "query_id").withColumn(
-        "rank",
-        F.row_number().over(Window.partitionBy("query_id").orderBy(direction, F.col("item_id"))),
-    )
-    return ranked.filter(F.col("rank") <= F.col("_k")).select(
-        "query_id", F.col("rank").cast("int").alias("rank"), "item_id", "score"
+    w = Window.partitionBy("query_id", *by).orderBy(direction, F.col("item_id"))
+    ranked = candidates.withColumn("rank", F.row_number().over(w))
+    return ranked.filter(F.col("rank") <= F.col("k")).select(
+        "query_id", *by, F.col("rank").cast("int").alias("rank"), "item_id", "score"
     )
 
 
+def blocked_candidates(
+    items: DataFrame,
+    queries: DataFrame,
+    metric: str = "ip",
+    item_block: int = ITEM_BLOCK,
+    query_block: int = QUERY_BLOCK,
+    places: int = SCORE_PLACES,
+) -> DataFrame:
+    """Each query's best ``k`` items within every (cell, item block) it shares.
+
+    Returns ``query_id, k, cell_id, item_id, score``.
+    """
+    tagged = items.select("cell_id", "item_id", "vector")
+    hits = blocked_topk_raw(tagged, queries, metric, item_block, query_block, places)
+    return hits.join(items.select("item_id", "cell_id"), "item_id")
+
+
 def search_requests_k(qvecs: DataFrame, depth_factor: int = 1, default_k: int = DEFAULT_K):
     """Requests with a vector and a positive depth ``k * depth_factor``."""
     k = requested_k(F.col("top_k"), default_k)
@@ -185,6 +224,7 @@ def _nearest_cells(centroids: np.ndarray, nprobe: int, metric: str):
                     "query_id": np.repeat(pdf["query_id"].to_numpy(), reps),
                     "k": np.repeat(pdf["k"].to_numpy(), reps),
                     "cell_id": order.reshape(-1).astype(np.int32),
+                    "probe_rank": np.tile(np.arange(reps, dtype=np.int32), len(pdf)),
                     "vector": np.repeat(pdf["vector"].to_numpy(), reps),
                 }
             )
@@ -195,12 +235,17 @@ def _nearest_cells(centroids: np.ndarray, nprobe: int, metric: str):
 def probe_cells(
     requests: DataFrame, centroids: np.ndarray, nprobe: int = 1, metric: str = "ip"
 ) -> DataFrame:
-    """Each request once per probed cell: its ``nprobe`` best centroids."""
+    """Each request once per probed cell: its ``nprobe`` best centroids, ranked.
+
+    The result is checkpointed, since the scoring plan reads it several times
+    and it comes from a Python step.
+    """
     nprobe = max(1, min(int(nprobe), len(centroids)))
-    return requests.select("query_id", "k", "vector").mapInPandas(
+    probed = requests.select("query_id", "k", "vector").mapInPandas(
         _nearest_cells(centroids, nprobe, metric),
-        schema="query_id long, k int, cell_id int, vector array<float>",
+        schema="query_id long, k int, cell_id int, probe_rank int, vector array<float>",
     )
+    return materialize(probed)
 
 
 def ivf_topk(
@@ -215,7 +260,7 @@ def ivf_topk(
 
     ``items`` carry ``cell_id``; the result adds the hit's ``cell_id``.
     """
-    probed = probe_cells(requests, centroids, nprobe, metric)
+    probed = probe_cells(requests, centroids, nprobe, metric).drop("probe_rank")
     hits = blocked_topk(
         items.select("cell_id", "item_id", "vector"), probed, metric=metric, **kw
     )
@@ -283,3 +328,34 @@ def recall_at_k(ivf_hits: DataFrame, exact_hits: DataFrame) -> DataFrame:
         .agg((F.count("_i") / F.count("_e")).alias("_r"))
     )
     return per_query.agg(F.count(F.lit(1)).alias("queries"), F.avg("_r").alias("recall"))
+
+
+def ivf_topk_by_depth(
+    items: DataFrame,
+    requests: DataFrame,
+    centroids: np.ndarray,
+    depths: list[int],
+    **kw,
+) -> DataFrame:
+    """Inverted-file top-k for several probe depths from one scoring pass.
+
+    Every query is scored once against every cell, keeping its best ``k`` per
+    cell; depth ``d`` then keeps the cells of probe rank below ``d`` and
+    ranks what is left. Returns ``nprobe, query_id, rank, item_id, score``.
+    """
+    probed = probe_cells(requests, centroids, len(centroids))
+    raw = blocked_topk_raw(
+        items.select("cell_id", "item_id", "vector"), probed.drop("probe_rank"), **kw
+    )
+    per_cell = raw.join(items.select("item_id", "cell_id"), "item_id").join(
+        probed.select("query_id", "cell_id", "probe_rank"), ["query_id", "cell_id"]
+    )
+    per_cell = materialize(per_cell)
+    frames = []
+    for d in depths:
+        shallow = per_cell.filter(F.col("probe_rank") < d).drop("probe_rank", "cell_id")
+        frames.append(rank_candidates(shallow).select(F.lit(d).alias("nprobe"), "*"))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -391,8 +391,8 @@ def ivf_build(spark: SparkSession, base: str, max_cells: int = 50, seed: int = 4
     """Train and assign cells over the hybrid vectors (only when n >= 1,000)."""
     vectors = hybrid_vectors(spark, base)
     folder = run_folder(spark, "ivf")
-    vectors.write.parquet(f"{folder}/vectors")
-    stored = spark.read.parquet(f"{folder}/vectors")
+    vectors.write.parquet(f"{folder}/unassigned")
+    stored = spark.read.parquet(f"{folder}/unassigned")
     n = stored.count()
     if n < EXACT_LIMIT:
         return stored.select("item_id", "product_id", F.lit(None).cast("int").alias("cell_id")).limit(0)

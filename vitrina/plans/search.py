@@ -90,12 +90,16 @@ def ivf_recall(spark: SparkSession, base: str, k: int = 5, depths=(1, 2, 4, 8))
     requests = qv.filter(F.col("vector").isNotNull()).select(
         "query_id", F.lit(k).alias("k"), "vector"
     )
-    exact = S.exact_topk(index.vectors, requests)
     cells = len(index.centroids)
-    frames = []
-    for depth in sorted(set(min(d, cells) for d in (*depths, cells))):
-        hits = S.ivf_topk(index.vectors, requests, index.centroids, depth)
-        frames.append(S.recall_at_k(hits, exact).select(F.lit(depth).alias("nprobe"), "*"))
+    levels = sorted(set(min(d, cells) for d in (*depths, cells)))
+    by_depth = S.ivf_topk_by_depth(index.vectors, requests, index.centroids, levels)
+    exact = by_depth.filter(F.col("nprobe") == cells).drop("nprobe")
+    frames = [
+        S.recall_at_k(by_depth.filter(F.col("nprobe") == d).drop("nprobe"), exact).select(
+            F.lit(d).alias("nprobe"), "*"
+        )
+        for d in levels
+    ]
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
