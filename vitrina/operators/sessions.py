@@ -292,28 +292,37 @@ def replay(actions: DataFrame, hits: DataFrame, country_prefix: str = "51", whol
         ),
     )
 
-    # Order lines: every admitted line with its quantity up to the confirmation.
-    line_adds = cart.filter(in_cart).select(
+    # Order lines. An order lists every line admitted before its confirmation:
+    # confirmations meet only the epoch's admitted lines (one row per order
+    # line, the order's own content). Each line's quantity at that moment is
+    # an as-of lookup: the item's adds and the confirmations that list it are
+    # ordered by seq and the running quantity is carried forward, so no
+    # confirmation is paired with every add.
+    admitted_lines = cart.filter(F.col("outcome") == "success").select(
         *keys,
-        F.col("seq").alias("_add_seq"),
         "item_id",
-        "quantity",
-        F.col("_admit").alias("_admitted_at"),
+        F.col("seq").alias("_admitted_at"),
         F.col("_line.price").alias("price"),
         F.col("_line.name").alias("name"),
         F.col("_line.color").alias("color"),
         F.col("_line.size").alias("size"),
     )
-    pairs = successes.select(*keys, F.col("seq").alias("_confirm_seq"), "order_id").join(
-        line_adds, keys
-    ).filter(F.col("_add_seq") < F.col("_confirm_seq"))
-    lines = pairs.groupBy("order_id", "item_id").agg(
-        F.min("_admitted_at").alias("_admitted_at"),
-        F.first("price").alias("price"),
-        F.first("name").alias("name"),
-        F.first("color").alias("color"),
-        F.first("size").alias("size"),
-        F.sum("quantity").cast("int").alias("quantity"),
+    listed = (
+        successes.select(*keys, F.col("seq").alias("_confirm_seq"), "order_id")
+        .join(admitted_lines, keys)
+        .filter(F.col("_admitted_at") < F.col("_confirm_seq"))
+    )
+    running = cart.filter(in_cart).select(
+        *keys, "item_id", "seq", F.col("line_quantity").alias("_qty")
+    )
+    probes = listed.withColumn("seq", F.col("_confirm_seq"))
+    w_asof = Window.partitionBy(*keys, "item_id").orderBy("seq").rowsBetween(
+        Window.unboundedPreceding, 0
+    )
+    lines = (
+        probes.unionByName(running, allowMissingColumns=True)
+        .withColumn("quantity", F.last("_qty", ignorenulls=True).over(w_asof).cast("int"))
+        .filter(F.col("order_id").isNotNull())
     )
     item = F.struct(
         F.col("_admitted_at"),
