@@ -115,3 +115,95 @@ def ordered_positions(
         .withColumn(out_col, (F.col("_offset") + F.col("_rn") - 1 + F.lit(start)).cast(dtype))
         .drop("_part", "_offset", "_rn")
     )
+
+
+# A key's rows are scanned in blocks of 2**BLOCK_BITS consecutive order values.
+BLOCK_BITS = 12
+
+_COMBINE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min, "last": F.max}
+
+
+def running_aggregates(
+    df: DataFrame,
+    keys: list[str],
+    order: str,
+    specs: dict[str, tuple[str, F.Column, str]],
+    block_bits: int | None = None,
+) -> DataFrame:
+    """Add running aggregates per ``keys`` in ``order``, without one task per key.
+
+    ``specs`` maps an output column to ``(op, column, frame)``: ``op`` is
+    ``sum``, ``count`` (non-null values), ``max``, ``min`` or ``last`` (the
+    latest non-null value); ``frame`` is ``upto`` (rows up to and including
+    this one) or ``before`` (strictly earlier rows). ``order`` is an integral
+    column, unique within a key.
+
+    A plain window sends every row of a key to one task, so one key holding a
+    third of the data would run as one task. Here each key's rows are cut
+    into blocks of ``2**block_bits`` consecutive order values (so a block
+    holds at most that many rows). Each block is scanned by a window
+    partitioned on ``(keys, block)``; block totals, one row per block, are
+    scanned per key to give each block's offset, which is joined back on
+    ``(keys, block)`` null-safely. ``block_bits`` defaults to ``BLOCK_BITS``.
+    """
+    block_bits = BLOCK_BITS if block_bits is None else block_bits
+    blk = "_scan_blk"
+    stamped = df.withColumn(blk, F.shiftright(F.col(order).cast("long"), block_bits))
+    values = {}
+    for name, (op, col, _) in specs.items():
+        if op == "last":
+            values[f"_sv_{name}"] = F.when(
+                col.isNotNull(), F.struct(F.col(order).alias("o"), col.alias("v"))
+            )
+        elif op == "count":
+            values[f"_sv_{name}"] = F.when(col.isNotNull(), F.lit(1).cast("long")).otherwise(
+                F.lit(0).cast("long")
+            )
+        else:
+            values[f"_sv_{name}"] = col
+    stamped = stamped.withColumns(values)
+
+    totals = stamped.groupBy(*keys, blk).agg(
+        *[_COMBINE[op](f"_sv_{name}").alias(f"_st_{name}") for name, (op, _, _) in specs.items()]
+    )
+    prior = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        *[F.col(k).alias(f"_sk_{i}") for i, k in enumerate(keys)],
+        F.col(blk).alias("_sk_blk"),
+        *[
+            _COMBINE[op](f"_st_{name}").over(prior).alias(f"_so_{name}")
+            for name, (op, _, _) in specs.items()
+        ],
+    )
+
+    within = Window.partitionBy(*keys, blk).orderBy(order)
+    frames = {
+        "upto": within.rowsBetween(Window.unboundedPreceding, 0),
+        "before": within.rowsBetween(Window.unboundedPreceding, -1),
+    }
+    local = stamped.withColumns(
+        {
+            f"_sl_{name}": _COMBINE[op](f"_sv_{name}").over(frames[frame])
+            for name, (op, _, frame) in specs.items()
+        }
+    )
+    cond = [local[k].eqNullSafe(offsets[f"_sk_{i}"]) for i, k in enumerate(keys)]
+    cond.append(local[blk] == offsets["_sk_blk"])
+    joined = local.join(offsets, cond, "left")
+
+    outputs = {}
+    for name, (op, _, _) in specs.items():
+        here, before = F.col(f"_sl_{name}"), F.col(f"_so_{name}")
+        if op in ("sum", "count"):
+            both = F.coalesce(here, F.lit(0)) + F.coalesce(before, F.lit(0))
+            outputs[name] = both if op == "count" else F.when(
+                here.isNotNull() | before.isNotNull(), both
+            )
+        elif op == "max":
+            outputs[name] = F.greatest(here, before)
+        elif op == "min":
+            outputs[name] = F.least(here, before)
+        else:
+            outputs[name] = F.greatest(here, before)["v"]
+    scratch = [c for c in joined.columns if c.startswith(("_sv_", "_sl_", "_so_", "_sk_"))]
+    return joined.withColumns(outputs).drop(*scratch, blk)

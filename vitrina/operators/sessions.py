@@ -2,8 +2,11 @@
 
 A session's state (latest hits, cart, customer, awaiting-confirmation flag)
 is rebuilt from its action log with windows ordered by ``seq`` and equi-joins
-keyed by ``(session_id, epoch)``; no per-row Python runs. The reasoning that
-makes this possible:
+keyed by ``(session_id, epoch)``; no per-row Python runs. Running values
+(epoch numbers, the latest search, cart totals, line quantities) are blocked
+prefix scans (``running_aggregates``), and per-group values are grouped
+aggregates joined back, so a session holding a large share of all actions is
+spread over many tasks. The reasoning that makes this possible:
 
 * a reset opens a new epoch, and all state is per ``(session_id, epoch)``;
 * a cart line is admitted by the first add of its item whose hit has enough
@@ -17,11 +20,12 @@ makes this possible:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitrina.functions.text import shortest_decimal
+from vitrina.operators.common import running_aggregates
 from vitrina.operators.contacts import cleanse_contacts, consent
 from vitrina.session import materialize, utc_text
 
@@ -81,10 +85,9 @@ def decode_actions(actions: DataFrame) -> DataFrame:
 
 def with_epochs(decoded: DataFrame) -> DataFrame:
     """``epoch`` = resets at or before this seq in the session (a reset opens one)."""
-    w = Window.partitionBy("session_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
-    return decoded.withColumn(
-        "epoch", F.sum(F.when(F.col("kind") == "reset", 1).otherwise(0)).over(w).cast("int")
-    )
+    resets = F.when(F.col("kind") == "reset", 1).otherwise(0)
+    scanned = running_aggregates(decoded, ["session_id"], "seq", {"epoch": ("sum", resets, "upto")})
+    return scanned.withColumn("epoch", F.col("epoch").cast("int"))
 
 
 def search_requests_of(actions: DataFrame, query_vectors: DataFrame) -> DataFrame:
@@ -114,8 +117,6 @@ def replay(actions: DataFrame, hits: DataFrame, country_prefix: str = "51", whol
     ``summary``.
     """
     keys = ["session_id", "epoch"]
-    w_before = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    w_upto = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
 
     searches = actions.filter(F.col("kind") == "search_products").select(
         "session_id",
@@ -141,13 +142,18 @@ def replay(actions: DataFrame, hits: DataFrame, country_prefix: str = "51", whol
             }
         )
     )
-    ctx = base.withColumns(
+    # Seqs rise within a session, so the latest earlier search or contact is
+    # the largest earlier seq that has one.
+    ctx = running_aggregates(
+        base,
+        keys,
+        "seq",
         {
-            "last_search_seq": F.last("_search_seq", ignorenulls=True).over(w_before),
-            "top_item_id": F.last("_top", ignorenulls=True).over(w_before),
-            "_contact_seq": F.last("_valid_seq", ignorenulls=True).over(w_before),
-            "_segment": F.count("_valid_seq").over(w_before),
-        }
+            "last_search_seq": ("max", F.col("_search_seq"), "before"),
+            "top_item_id": ("last", F.col("_top"), "before"),
+            "_contact_seq": ("max", F.col("_valid_seq"), "before"),
+            "_segment": ("count", F.col("_valid_seq"), "before"),
+        },
     )
 
     # Hits visible to each action: those of the latest earlier search.
@@ -185,12 +191,18 @@ def replay(actions: DataFrame, hits: DataFrame, country_prefix: str = "51", whol
         *[F.coalesce(F.col(f"_id_{c}"), F.col(f"_rk_{c}")).alias(c) for c in hit_cols],
     )
 
-    # Cart lines: admission is the first add of an item with enough stock.
+    # Cart lines: admission is the first add of an item with enough stock; the
+    # admitted line (its seq and hit fields) is a grouped minimum per item.
     ok_ref = F.col("item_id").isNotNull() & F.col("error").isNull()
-    w_item = Window.partitionBy(*keys, "item_id")
-    cart = resolved.withColumn(
-        "_admit",
-        F.min(F.when(ok_ref & (F.col("stock") >= F.col("quantity")), F.col("seq"))).over(w_item),
+    admissions = (
+        resolved.filter(ok_ref & (F.col("stock") >= F.col("quantity")))
+        .groupBy(*keys, "item_id")
+        .agg(
+            F.min(F.struct("seq", "price", "name", "color", "size", "stock")).alias("_adm")
+        )
+    )
+    cart = resolved.join(admissions, [*keys, "item_id"], "left").withColumn(
+        "_admit", F.col("_adm.seq")
     )
     outcome = (
         F.when(~ok_ref, "error")
@@ -200,38 +212,39 @@ def replay(actions: DataFrame, hits: DataFrame, country_prefix: str = "51", whol
     )
     cart = cart.withColumn("outcome", outcome)
     in_cart = F.col("outcome").isin("success", "updated")
-    admitted = F.first(
-        F.when(F.col("outcome") == "success", F.struct("price", "name", "color", "size", "stock")),
-        ignorenulls=True,
-    )
-    w_item_upto = Window.partitionBy(*keys, "item_id").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
-    cart = cart.withColumns(
-        {
-            "_line": admitted.over(w_item_upto),
-            "line_quantity": F.when(
-                in_cart, F.sum(F.when(in_cart, F.col("quantity"))).over(w_item_upto)
-            ).cast("int"),
-        }
-    )
+    admitted = F.struct(
+        F.col("_adm.price").alias("price"),
+        F.col("_adm.name").alias("name"),
+        F.col("_adm.color").alias("color"),
+        F.col("_adm.size").alias("size"),
+        F.col("_adm.stock").alias("stock"),
+    )
+    cart = running_aggregates(
+        cart.withColumn("_line", F.when(F.col("seq") >= F.col("_admit"), admitted)),
+        [*keys, "item_id"],
+        "seq",
+        {"line_quantity": ("sum", F.when(in_cart, F.col("quantity")), "upto")},
+    ).withColumn("line_quantity", F.when(in_cart, F.col("line_quantity")).cast("int"))
     line_value = F.when(in_cart, F.col("_line.price") * F.col("quantity"))
     cart = cart.withColumns(
         {
             "_value": line_value,
             "_new_line": F.when(F.col("outcome") == "success", 1).otherwise(0),
         }
-    )
+    ).drop("_adm")
 
     # Per action: lines and total of the cart just before it.
     cart_events = cart.select(*keys, "seq", "_value", "_new_line")
-    state = ctx.join(cart_events, [*keys, "seq"], "left").withColumns(
+    state = running_aggregates(
+        ctx.join(cart_events, [*keys, "seq"], "left"),
+        keys,
+        "seq",
         {
-            "_lines_before": F.coalesce(F.sum("_new_line").over(w_before), F.lit(0)),
-            "_lines_after": F.coalesce(F.sum("_new_line").over(w_upto), F.lit(0)),
-            "_total_after": F.coalesce(F.sum("_value").over(w_upto), F.lit(0.0)),
-        }
-    )
+            "_lines_before": ("count", F.when(F.col("_new_line") == 1, F.lit(1)), "before"),
+            "_lines_after": ("count", F.when(F.col("_new_line") == 1, F.lit(1)), "upto"),
+            "_total_after": ("sum", F.col("_value"), "upto"),
+        },
+    ).withColumn("_total_after", F.coalesce(F.col("_total_after"), F.lit(0.0)))
     state = materialize(state)
     cart = materialize(
         cart.join(state.select(*keys, "seq", "_total_after"), [*keys, "seq"]).withColumnRenamed(
@@ -239,14 +252,17 @@ def replay(actions: DataFrame, hits: DataFrame, country_prefix: str = "51", whol
         )
     )
 
-    # Confirmations and the awaiting flag.
+    # Confirmations and the awaiting flag: the first successful confirmation
+    # of each contact segment is a grouped minimum.
     has_lines = F.col("_lines_before") > 0
     has_contact = F.col("_segment") > 0
     candidate = ((F.col("kind") == "confirm_order") | F.col("_consent")) & has_lines & has_contact
-    w_segment = Window.partitionBy(*keys, "_segment")
-    state = state.withColumn(
-        "_first_success", F.min(F.when(candidate, F.col("seq"))).over(w_segment)
+    first_success = (
+        state.filter(candidate)
+        .groupBy(*keys, "_segment")
+        .agg(F.min("seq").alias("_first_success"))
     )
+    state = state.join(first_success, [*keys, "_segment"], "left")
     awaiting = has_contact & (
         F.col("_first_success").isNull() | (F.col("_first_success") >= F.col("seq"))
     )
@@ -316,12 +332,14 @@ def replay(actions: DataFrame, hits: DataFrame, country_prefix: str = "51", whol
         *keys, "item_id", "seq", F.col("line_quantity").alias("_qty")
     )
     probes = listed.withColumn("seq", F.col("_confirm_seq"))
-    w_asof = Window.partitionBy(*keys, "item_id").orderBy("seq").rowsBetween(
-        Window.unboundedPreceding, 0
-    )
     lines = (
-        probes.unionByName(running, allowMissingColumns=True)
-        .withColumn("quantity", F.last("_qty", ignorenulls=True).over(w_asof).cast("int"))
+        running_aggregates(
+            probes.unionByName(running, allowMissingColumns=True),
+            [*keys, "item_id"],
+            "seq",
+            {"quantity": ("last", F.col("_qty"), "upto")},
+        )
+        .withColumn("quantity", F.col("quantity").cast("int"))
         .filter(F.col("order_id").isNotNull())
     )
     item = F.struct(
@@ -364,8 +382,15 @@ def replay(actions: DataFrame, hits: DataFrame, country_prefix: str = "51", whol
     )
 
     # Summary per epoch: state after its last action.
-    last = Window.partitionBy(*keys).orderBy(F.col("seq").desc())
-    final = state.withColumn("_rn", F.row_number().over(last)).filter(F.col("_rn") == 1)
+    final_cols = [
+        "_lines_after", "_total_after", "_valid_seq", "customer_name", "customer_phone",
+        "name", "phone", "is_valid",
+    ]
+    final = (
+        state.groupBy(*keys)
+        .agg(F.max_by(F.struct(*final_cols), "seq").alias("_final"))
+        .select(*keys, "_final.*")
+    )
     last_order = successes.groupBy(*keys).agg(
         F.max_by("order_id", "seq").alias("last_order_id")
     )
