@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Largest row count a side may have to be broadcast without further thought.
 BROADCAST_ROWS = 200_000
@@ -123,6 +124,19 @@ BLOCK_BITS = 12
 _COMBINE = {"sum": F.sum, "count": F.sum, "max": F.max, "min": F.min, "last": F.max}
 
 
+def _key_default(dtype: T.DataType) -> F.Column:
+    """A non-null stand-in for a null key; a separate flag keeps the two apart."""
+    if isinstance(dtype, T.StringType):
+        return F.lit("")
+    if isinstance(dtype, T.BooleanType):
+        return F.lit(False)
+    if isinstance(dtype, T.NumericType):
+        return F.lit(0).cast(dtype)
+    if isinstance(dtype, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+        return F.lit("1970-01-01").cast(dtype)
+    raise TypeError(f"running_aggregates does not support keys of type {dtype.simpleString()}")
+
+
 def running_aggregates(
     df: DataFrame,
     keys: list[str],
@@ -141,14 +155,26 @@ def running_aggregates(
     A plain window sends every row of a key to one task, so one key holding a
     third of the data would run as one task. Here each key's rows are cut
     into blocks of ``2**block_bits`` consecutive order values (so a block
-    holds at most that many rows). Each block is scanned by a window
-    partitioned on ``(keys, block)``; block totals, one row per block, are
-    scanned per key to give each block's offset, which is joined back on
-    ``(keys, block)`` null-safely. ``block_bits`` defaults to ``BLOCK_BITS``.
+    holds at most that many rows). A window partitioned on ``(keys, block)``
+    gives each row its in-block value; block totals (a partial aggregation,
+    one row per block) are scanned per key into block offsets and joined
+    back. Keys are first made non-null (value or a default, plus a null
+    flag), so the block windows and the join share one hash partitioning and
+    the large side is shuffled once. ``block_bits`` defaults to
+    ``BLOCK_BITS``.
     """
     block_bits = BLOCK_BITS if block_bits is None else block_bits
     blk = "_scan_blk"
-    stamped = df.withColumn(blk, F.shiftright(F.col(order).cast("long"), block_bits))
+    part = []
+    normalised = {blk: F.shiftright(F.col(order).cast("long"), block_bits)}
+    for i, k in enumerate(keys):
+        field = df.schema[k]
+        normalised[f"_sk_{i}"] = F.coalesce(F.col(k), _key_default(field.dataType))
+        part.append(f"_sk_{i}")
+        if field.nullable:
+            normalised[f"_sn_{i}"] = F.col(k).isNull()
+            part.append(f"_sn_{i}")
+    part.append(blk)
     values = {}
     for name, (op, col, _) in specs.items():
         if op == "last":
@@ -161,22 +187,21 @@ def running_aggregates(
             )
         else:
             values[f"_sv_{name}"] = col
-    stamped = stamped.withColumns(values)
+    stamped = df.withColumns(normalised).withColumns(values)
 
-    totals = stamped.groupBy(*keys, blk).agg(
+    totals = stamped.groupBy(*part).agg(
         *[_COMBINE[op](f"_sv_{name}").alias(f"_st_{name}") for name, (op, _, _) in specs.items()]
     )
-    prior = Window.partitionBy(*keys).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
+    prior = Window.partitionBy(*part[:-1]).orderBy(blk).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
-        *[F.col(k).alias(f"_sk_{i}") for i, k in enumerate(keys)],
-        F.col(blk).alias("_sk_blk"),
+        *part,
         *[
             _COMBINE[op](f"_st_{name}").over(prior).alias(f"_so_{name}")
             for name, (op, _, _) in specs.items()
         ],
     )
 
-    within = Window.partitionBy(*keys, blk).orderBy(order)
+    within = Window.partitionBy(*part).orderBy(order)
     frames = {
         "upto": within.rowsBetween(Window.unboundedPreceding, 0),
         "before": within.rowsBetween(Window.unboundedPreceding, -1),
@@ -187,9 +212,7 @@ def running_aggregates(
             for name, (op, _, frame) in specs.items()
         }
     )
-    cond = [local[k].eqNullSafe(offsets[f"_sk_{i}"]) for i, k in enumerate(keys)]
-    cond.append(local[blk] == offsets["_sk_blk"])
-    joined = local.join(offsets, cond, "left")
+    joined = local.join(offsets, part, "left")
 
     outputs = {}
     for name, (op, _, _) in specs.items():
@@ -205,5 +228,7 @@ def running_aggregates(
             outputs[name] = F.least(here, before)
         else:
             outputs[name] = F.greatest(here, before)["v"]
-    scratch = [c for c in joined.columns if c.startswith(("_sv_", "_sl_", "_so_", "_sk_"))]
+    scratch = [
+        c for c in joined.columns if c.startswith(("_sv_", "_sl_", "_so_", "_sk_", "_sn_"))
+    ]
     return joined.withColumns(outputs).drop(*scratch, blk)

@@ -144,7 +144,7 @@ def replay(actions: DataFrame, hits: DataFrame, country_prefix: str = "51", whol
     )
     # Seqs rise within a session, so the latest earlier search or contact is
     # the largest earlier seq that has one.
-    ctx = running_aggregates(
+    scanned = running_aggregates(
         base,
         keys,
         "seq",
@@ -155,6 +155,7 @@ def replay(actions: DataFrame, hits: DataFrame, country_prefix: str = "51", whol
             "_segment": ("count", F.col("_valid_seq"), "before"),
         },
     )
+    ctx = materialize(scanned)
 
     # Hits visible to each action: those of the latest earlier search.
     search_reqs = searches.select(
