@@ -26,3 +26,26 @@ def test_order_stats_stream_restart_equals_batch(spark, base):
     got = sorted(tuple(r) for r in OS.current_stats(spark, folder).collect())
     want = sorted(tuple(r) for r in OS.daily_stats(O.stored_orders(records)).collect())
     assert got == want
+
+
+def test_search_stream_answers_late_copies_once(spark, base):
+    from vitrina.plans import search
+    from vitrina.plans.catalog import stored_index
+    from vitrina.streaming import search_stream as SST
+
+    requests = read_table(spark, base, "search_requests")
+    landing = run_folder(spark, "landing-search-test")
+    folder = run_folder(spark, "search-stream-test")
+    first = requests.filter(F.xxhash64("query_id") % 2 == 0)
+    first.repartition(2).write.mode("append").parquet(landing)
+    index = stored_index(spark, base)
+    SST.run_search_stream(spark, index, landing, f"{folder}/sink", f"{folder}/checkpoint")
+    # After a restart the rest arrives, together with copies of requests already answered.
+    requests.exceptAll(first).unionByName(first).repartition(2).write.mode("append").parquet(landing)
+    SST.run_search_stream(spark, index, landing, f"{folder}/sink", f"{folder}/checkpoint")
+    got = sorted(tuple(r) for r in SST.read_answers(spark, f"{folder}/sink").collect())
+    want = sorted(
+        tuple(r)
+        for r in search.product_search(spark, base).select("query_id", "rank", "item_id", "score").collect()
+    )
+    assert got == want

@@ -1,9 +1,12 @@
 """Streaming search: answer requests as their files land, against a stored index.
 
-Repeated request rows are dropped by the stream's own deduplication state
-(keyed by query_id, kept in the checkpoint), so each query is answered once
-even across batches and restarts. Each micro-batch writes its answers under
-its batch id; a replayed batch overwrites its own output.
+The stream keeps no per-query state, so nothing grows with the number of
+distinct requests. Each micro-batch drops repeated rows of a query within
+itself and writes its answers under its batch id (a replayed batch
+overwrites its own output). A copy that lands in a later batch is answered
+again against the same index, giving the same rows; the answer view keeps,
+per query, the rows of the latest batch that answered it, so each query
+appears once.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from pyspark.sql import functions as F
 from vitrina.operators import search as S
 from vitrina.plans.search import StoredIndex, search_hits
 from vitrina.sources.tables import SCHEMAS
-from vitrina.streaming.common import read_batches, run_available, write_batch
+from vitrina.streaming.common import latest_version, read_batches, run_available, write_batch
 
 
 def run_search_stream(
@@ -30,11 +33,10 @@ def run_search_stream(
         spark.readStream.schema(SCHEMAS["search_requests"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
-        .dropDuplicates(["query_id"])
     )
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        qv = S.search_requests_k(S.query_vectors(batch))
+        qv = S.search_requests_k(S.query_vectors(batch.dropDuplicates(["query_id"])))
         hits = search_hits(index, qv).select("query_id", "rank", "item_id", "score")
         write_batch(hits, sink, batch_id)
 
@@ -45,4 +47,4 @@ def read_answers(spark: SparkSession, sink: str) -> DataFrame:
     df = read_batches(spark, sink)
     if df is None:
         return spark.createDataFrame([], "query_id long, rank int, item_id long, score double")
-    return df.select("query_id", "rank", "item_id", "score")
+    return latest_version(df, ["query_id"]).select("query_id", "rank", "item_id", "score")
