@@ -74,3 +74,25 @@ def test_price_cost_ratio_zero_cost(spark):
     df = spark.createDataFrame([(10.0, 0.0), (10.0, 4.0), (10.0, None)], "list_price double, standard_cost double")
     got = [r[0] for r in C.price_cost_ratio(df).select("price_cost_ratio").collect()]
     assert got == [10.0, 2.5, None]
+
+
+def test_vector_rejections_reasons(spark):
+    z = [0.5, -1.0, 0.0, 2.0, 1.5]
+    items = spark.createDataFrame(
+        [(0, 10, z), (1, 11, z), (2, 12, z), (3, 13, z)],
+        "item_id long, product_id long, features array<double>",
+    )
+    text = spark.createDataFrame(
+        [(10, [0.1] * 384), (11, None), (12, [0.1] * 383)],
+        "product_id long, vector array<float>",
+    )
+    vectors, rejected = FE.hybrid_vectors(items, text)
+    assert {r["product_id"]: r["reason"] for r in rejected.collect()} == {
+        11: "null",
+        12: "width",
+        13: "missing",
+    }
+    kept = vectors.collect()
+    assert [r["product_id"] for r in kept] == [10] and len(kept[0]["vector"]) == 389
+    # Every item is either vectorised or rejected, never both.
+    assert vectors.count() + rejected.count() == items.count()

@@ -100,3 +100,14 @@ def test_flattened_orders_round_trip(spark):
         assert doc["total_amount"] == 72.5 and doc["customer"]["email"] is None
         assert r["customer_email"] == "" and r["total_amount"] == "72.5"
         assert r["created_at"].startswith("2014-06-01T10:")
+
+
+def test_flagged_outcomes_and_failed_confirmations(spark):
+    from vitrina.plans.sessions import failed, flagged_outcomes
+
+    out = _replay(spark)
+    flags = {r["seq"]: r["exceeds_stock"] for r in flagged_outcomes(out["cart"]).collect()}
+    # Item 7 has stock 3: admitted with 2, then raised to 7 without a check.
+    assert flags == {2: False, 3: None, 4: False, 5: True, 6: None}
+    reasons = {r["seq"]: r["reason"] for r in failed(out["confirmations"]).collect()}
+    assert reasons == {7: "no_customer", 13: "empty_cart"}

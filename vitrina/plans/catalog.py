@@ -114,6 +114,12 @@ def hybrid_vectors(spark: SparkSession, base: str) -> DataFrame:
     return vectors
 
 
+def vector_rejections(spark: SparkSession, base: str) -> DataFrame:
+    """Cleaned products left without a vector: no text vector, a null one, or a wrong width."""
+    _, rejected = FE.hybrid_vectors(_items(spark, base), read_table(spark, base, "text_vectors"))
+    return rejected
+
+
 SERVING_COLUMNS = (
     "item_id",
     "product_id",

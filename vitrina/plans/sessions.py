@@ -89,6 +89,41 @@ ORDER_COLUMNS = (
 )
 
 
+def flagged_outcomes(cart: DataFrame) -> DataFrame:
+    """Add-to-cart outcomes, flagging lines whose quantity exceeds the stock seen at admission.
+
+    Stock is checked only when a line is first admitted; later adds raise the
+    quantity without a check, so this flag is how over-committed lines show.
+    """
+    return cart.select(
+        "session_id",
+        "seq",
+        "epoch",
+        "outcome",
+        "item_id",
+        "line_quantity",
+        "cart_total",
+        (F.col("line_quantity") > F.col("_line.stock")).alias("exceeds_stock"),
+    )
+
+
+def cart_outcomes_flagged(spark: SparkSession, base: str) -> DataFrame:
+    return flagged_outcomes(replay(spark, base)["cart"]).withColumn(
+        "cart_total", F.col("cart_total").cast("double")
+    )
+
+
+def failed(confirmations: DataFrame) -> DataFrame:
+    """Confirmations that made no order: the cart was empty or no valid contact was given."""
+    return confirmations.filter(F.col("confirm_status") != "success").select(
+        "session_id", "seq", "epoch", "ts", "kind", F.col("confirm_status").alias("reason")
+    )
+
+
+def failed_confirmations(spark: SparkSession, base: str) -> DataFrame:
+    return failed(replay(spark, base)["confirmations"])
+
+
 def confirm_orders(spark: SparkSession, base: str) -> DataFrame:
     return replay(spark, base)["orders"].select(*ORDER_COLUMNS)
 
@@ -136,10 +171,7 @@ def run_session_job(spark: SparkSession, base: str, out_dir: str) -> dict[str, s
         "records": f"{out_dir}/order_records",
         "summaries": f"{out_dir}/cart_summaries",
     }
-    result["cart"].select(
-        "session_id", "seq", "epoch", "outcome", "item_id", "line_quantity", "cart_total",
-        (F.col("line_quantity") > F.col("_line.stock")).alias("exceeds_stock"),
-    ).write.mode("overwrite").parquet(paths["outcomes"])
+    flagged_outcomes(result["cart"]).write.mode("overwrite").parquet(paths["outcomes"])
     result["confirmations"].write.mode("overwrite").parquet(paths["confirmations"])
     write_orders(result["orders"].select(*ORDER_COLUMNS), paths["orders"])
     stored = spark.read.parquet(paths["orders"])
