@@ -49,3 +49,22 @@ def test_search_stream_answers_late_copies_once(spark, base):
         for r in search.product_search(spark, base).select("query_id", "rank", "item_id", "score").collect()
     )
     assert got == want
+
+
+def test_orders_stream_restart_equals_batch(spark, small_base):
+    from vitrina.plans import sessions
+    from vitrina.streaming import orders_stream as OST
+
+    actions = read_table(spark, small_base, "session_actions")
+    landing = run_folder(spark, "landing-actions-test")
+    folder = run_folder(spark, "orders-stream-test")
+    # Actions of one session are split over both arrivals, in no particular order.
+    early = actions.filter(F.xxhash64("session_id", "seq") % 2 == 0)
+    early.repartition(2).write.mode("append").parquet(landing)
+    OST.run_orders_stream(spark, small_base, landing, folder, f"{folder}/checkpoint")
+    actions.exceptAll(early).repartition(2).write.mode("append").parquet(landing)
+    OST.run_orders_stream(spark, small_base, landing, folder, f"{folder}/checkpoint")
+    cols = ["order_id", "session_id", "seq", "total_items", "total_amount", "created_at"]
+    got = sorted(tuple(r) for r in OST.current_orders(spark, folder).select(*cols).collect())
+    want = sorted(tuple(r) for r in sessions.session_orders(spark, small_base).select(*cols).collect())
+    assert got and got == want

@@ -2,7 +2,11 @@
 
 Every micro-batch appends its (deduplicated) actions to the accumulated log
 under the job's folder, finds the sessions it touched, and replays exactly
-those sessions over their whole log with the batch operators. The touched
+those sessions over their whole log with the batch operators. The log is
+partitioned by a hash bucket of the session id, and a batch reads only the
+buckets of the sessions it touched (at most ``LOG_BUCKETS`` values come back
+to the driver), so a batch that touches few sessions does not scan the
+whole history. The touched
 sessions' orders and outcomes are written under the batch id; the current
 view keeps, per session, the output of the latest batch that replayed it.
 Because each session is replayed in seq order over all its actions, the
@@ -19,6 +23,9 @@ from vitrina.plans.sessions import ORDER_COLUMNS, replay_log
 from vitrina.sources.tables import SCHEMAS
 from vitrina.streaming.common import latest_version, read_batches, run_available, write_batch
 
+# Hash buckets of session ids in the accumulated action log.
+LOG_BUCKETS = 64
+
 
 def run_orders_stream(
     spark: SparkSession,
@@ -37,9 +44,16 @@ def run_orders_stream(
     log_dir, orders_dir, outcomes_dir = (f"{out_dir}/{x}" for x in ("log", "orders", "outcomes"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        fresh = batch.dropDuplicates(["session_id", "seq"])
-        write_batch(fresh, log_dir, batch_id)
-        log = spark.read.parquet(log_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        fresh = batch.dropDuplicates(["session_id", "seq"]).withColumn(
+            "bucket", F.pmod(F.xxhash64("session_id"), F.lit(LOG_BUCKETS)).cast("int")
+        )
+        fresh.write.mode("overwrite").partitionBy("bucket").parquet(f"{log_dir}/batch_id={batch_id}")
+        buckets = [r["bucket"] for r in fresh.select("bucket").distinct().collect()]
+        log = (
+            spark.read.parquet(log_dir)
+            .filter((F.col("batch_id") <= batch_id) & F.col("bucket").isin(buckets))
+            .drop("batch_id", "bucket")
+        )
         touched = fresh.select("session_id").distinct()
         session_log = log.join(touched, "session_id", "left_semi")
         result = replay_log(spark, base, session_log)
