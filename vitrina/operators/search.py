@@ -112,7 +112,7 @@ def blocked_topk(
     ascending for squared L2), then item_id.
     """
     raw = blocked_topk_raw(items, queries, metric, item_block, query_block, places)
-    return rank_candidates(raw, metric)
+    return rank_candidates(raw, metric, k_bound=largest_k(queries))
 
 
 def blocked_topk_raw(
@@ -159,12 +159,31 @@ def blocked_topk_raw(
     )
 
 
-def rank_candidates(candidates: DataFrame, metric: str = "ip", by: tuple[str, ...] = ()) -> DataFrame:
-    """Keep the best ``k`` candidates per query (and per ``by`` columns), numbered from 1."""
+def largest_k(queries: DataFrame) -> int | None:
+    """The largest requested depth (one aggregated row), or None without queries."""
+    return queries.agg(F.max("k")).first()[0]
+
+
+def rank_candidates(
+    candidates: DataFrame,
+    metric: str = "ip",
+    by: tuple[str, ...] = (),
+    k_bound: int | None = None,
+) -> DataFrame:
+    """Keep the best ``k`` candidates per query (and per ``by`` columns), numbered from 1.
+
+    ``k_bound``, the largest ``k`` of any query, lets Spark keep at most that
+    many candidates per query in each partition before the shuffle (a
+    partial group limit), so a query's candidates from many blocks are cut
+    down map-side instead of all meeting in one task.
+    """
     direction = F.col("score").asc() if metric == "l2" else F.col("score").desc()
     w = Window.partitionBy("query_id", *by).orderBy(direction, F.col("item_id"))
     ranked = candidates.withColumn("rank", F.row_number().over(w))
-    return ranked.filter(F.col("rank") <= F.col("k")).select(
+    keep = F.col("rank") <= F.col("k")
+    if k_bound is not None:
+        keep = (F.col("rank") <= F.lit(int(k_bound))) & keep
+    return ranked.filter(keep).select(
         "query_id", *by, F.col("rank").cast("int").alias("rank"), "item_id", "score"
     )
 
@@ -351,10 +370,13 @@ def ivf_topk_by_depth(
         probed.select("query_id", "cell_id", "probe_rank"), ["query_id", "cell_id"]
     )
     per_cell = materialize(per_cell)
+    k_bound = largest_k(requests)
     frames = []
     for d in depths:
         shallow = per_cell.filter(F.col("probe_rank") < d).drop("probe_rank", "cell_id")
-        frames.append(rank_candidates(shallow).select(F.lit(d).alias("nprobe"), "*"))
+        frames.append(
+            rank_candidates(shallow, k_bound=k_bound).select(F.lit(d).alias("nprobe"), "*")
+        )
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
