@@ -11,7 +11,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -39,6 +39,24 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/vitrina-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def delete_on_exit(spark: SparkSession, path: str) -> None:
+    """Have the store drop ``path``, a folder made by this run, when the session's JVM ends."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and read it back.
+
+    Cuts lineage like a reliable checkpoint, but stores columns, so later reads
+    load only what they use. The table is dropped when the session's JVM ends.
+    """
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    delete_on_exit(df.sparkSession, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ntz(value: _dt.datetime | _dt.date | str) -> Column:
     """A TIMESTAMP_NTZ literal, independent of the session time zone."""
     if isinstance(value, _dt.datetime):
