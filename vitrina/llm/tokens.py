@@ -19,6 +19,8 @@ from vitrina.llm.words import Words, number_words
 
 # Words remembered by one worker, about 250 bytes each; beyond it, it starts anew.
 MAX_WORDS = 600_000
+# New words joined for one call of the library, which needs about 1 kB for each.
+WORDS_AT_ONCE = 20_000
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -39,7 +41,13 @@ class TextEncoder:
         added = self.tokenizer.get_added_tokens_decoder()
         self.special = [t.content for t in added.values()]
         self.border_id, self.border = max((i, t.content) for i, t in added.items())
-        self.known: dict[str, bytes] = {}
+        # Which tokens open a word of letters or, where white space is dropped, close it.
+        self.edge = np.zeros(max(self.tokenizer.get_vocab(True).values()) + 1, bool)
+        mark = self.tokenizer.id_to_token(int(self._whole(" ")[0])) if self.keeps_space else self.tokenizer.model.end_of_word_suffix
+        for token, i in self.tokenizer.get_vocab(True).items():
+            self.edge[i] = token.startswith(mark) if self.keeps_space else token.endswith(mark)
+        # None for a word that shows white space beside white space, which is split as a whole.
+        self.known: dict[str, bytes | None] = {}
 
     def _whole(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
@@ -51,46 +59,72 @@ class TextEncoder:
         marked = pc.replace_substring(pc.replace_substring(texts, " ", "\0 "), "\n", "\0\n\0")
         return number_words(pc.split_pattern(marked, "\0"))
 
-    def _uneven(self, word: str) -> bool:
-        """Whether the word shows white space beside white space, which is split as a whole."""
-        return word != "\n" and word.split() != [word[word[:1] == " " :]]
-
-    def _learn(self, new: set[str]) -> None:
+    def _learn(self, new: list[str]) -> None:
         """Remember the ids of new words."""
-        known = self.known
-        stems = {w[:-1] for w in new if w[-1:] in (",", ".") and w[:-1].lstrip(" ").isalpha()}
-        plain, signed = [], []
-        for word in (new | stems | {",", "."}) - known.keys():
-            if word[-1:] in (",", ".") and word[:-1] in stems:
+        known, lead = self.known, int(self.keeps_space)
+        letters, plain, signed = set(), [w for w in (",", ".") if w not in known], []
+        for word in new:
+            if word[:lead] != " "[:lead]:
+                plain.append(word)
+            elif word[lead:].isalpha():
+                letters.add(word)
+            elif word[-1:] in (",", ".") and word[lead:-1].isalpha():
                 signed.append(word)  # a sign after a letter is a token of its own
+                if word[:-1] not in known:
+                    letters.add(word[:-1])
+            else:
+                plain.append(word)
+        letters, checked = list(letters), plain
+        plain = []
+        for word in checked:
+            if self.keeps_space and word != "\n" and word.split() != [word[word[:1] == " " :]]:
+                known[word] = None
             elif "<" in word and any(s in word for s in self.special):
                 known[word] = self._whole(word).tobytes()
             else:
                 plain.append(word)
-        text = self.border.join(plain)
-        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
-        ends = np.flatnonzero(ids == self.border_id).tolist()
-        packed = ids.tobytes()
-        for word, a, b in zip(plain, [0, *(e + 1 for e in ends)], [*ends, len(ids)]):
-            known[word] = packed[4 * a : 4 * b]
+        for start in range(0, len(letters), WORDS_AT_ONCE):
+            words = letters[start : start + WORDS_AT_ONCE]
+            ids = self._joined(words, "" if self.keeps_space else " ")
+            edges = np.flatnonzero(self.edge[ids])
+            cuts = [*edges.tolist(), len(ids)] if self.keeps_space else [0, *(edges + 1).tolist()]
+            if len(cuts) == len(words) + 1:
+                self._remember(words, ids, cuts[:-1], cuts[1:])
+            else:  # lower case splits some letters, such as a capital I with a dot
+                plain += words
+        for start in range(0, len(plain), WORDS_AT_ONCE):
+            words = plain[start : start + WORDS_AT_ONCE]
+            ids = self._joined(words, self.border)
+            borders = np.flatnonzero(ids == self.border_id)
+            self._remember(words, ids, [0, *(borders + 1).tolist()], [*borders.tolist(), len(ids)])
         for word in signed:
             known[word] = known[word[:-1]] + known[word[-1]]
 
+    def _joined(self, words: list[str], between: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([between.join(words)], add_special_tokens=False)[0].ids, "<u4")
+
+    def _remember(self, words: list[str], ids: np.ndarray, starts: list[int], ends: list[int]) -> None:
+        packed = ids.tobytes()
+        for word, a, b in zip(words, starts, ends, strict=True):
+            self.known[word] = packed[4 * a : 4 * b]
+
     def _words(self, texts: pa.Array) -> tuple[Words, list[bytes], np.ndarray]:
         """The texts' words, the ids of each distinct one, and which texts need the whole encoder."""
         words = self._split(texts)
-        new = set(words.distinct) - self.known.keys()
+        new = [w for w in words.distinct if w not in self.known]
         if len(self.known) + len(new) > MAX_WORDS:
             self.known.clear()
-            new = set(words.distinct)
+            new = words.distinct
         if new:
             self._learn(new)
+        packed = list(map(self.known.__getitem__, words.distinct))
         whole = np.zeros(len(texts), bool)
         if self.keeps_space:
-            uneven = np.fromiter(map(self._uneven, words.distinct), bool, len(words.distinct))
+            uneven = np.fromiter((p is None for p in packed), bool, len(packed))
             whole = words.totals(uneven[words.codes]) > 0
             whole |= pc.match_substring(texts, "\0").to_numpy(zero_copy_only=False)
-        return words, list(map(self.known.__getitem__, words.distinct)), whole
+            packed = [p or b"" for p in packed]
+        return words, packed, whole
 
     def ids(self, texts: pa.Array) -> list[np.ndarray]:
         """Each text's ids as little-endian unsigned 32-bit integers."""

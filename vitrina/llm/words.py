@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 # Text handled at once by a task; one longer text is a slice of its own.
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 12 << 20
 
 
 @dataclass
