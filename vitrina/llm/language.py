@@ -21,7 +21,7 @@ from vitrina.llm.words import slices, split_words, texts_of
 
 # The labelled sample: so many documents, and so many characters from each.
 SAMPLE_DOCS, SAMPLE_CHARS = 4_000, 2_000
-HIDDEN, STEPS, BATCH, RATE = 16, 900, 512, 0.01
+HIDDEN, STEPS, BATCH, RATE = 16, 500, 512, 0.01
 # Word scores that one worker remembers.
 MAX_WORDS = 1_000_000
 UNKNOWN = "und"
@@ -166,11 +166,14 @@ def train_network(texts: list[str], labels: list[str], seed: int = 7) -> ByteNet
 
 
 def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> ByteNetwork:
-    """Train on at most ``sample_docs`` labelled documents, picked by a hash of the text."""
-    rows = (
-        docs.where("lang is not null and text is not null")
-        .select(F.substring("text", 1, sample_chars).alias("text"), "lang", F.xxhash64("text").alias("pick"))
-        .orderBy("pick", "lang").limit(sample_docs)
+    """Train on at most ``sample_docs`` labelled documents, picked by a hash of the id."""
+    labelled = docs.where("lang is not null")
+    share = min(1.0, 1.2 * sample_docs / max(1, labelled.count()))
+    pick = F.xxhash64("doc_id")
+    rows = (  # the filter leaves each task a few rows to sort and send
+        labelled.where((F.pmod(pick, F.lit(1_000_003)) < share * 1_000_003) & F.col("text").isNotNull())
+        .select(F.substring("text", 1, sample_chars).alias("text"), "lang", pick.alias("pick"))
+        .orderBy("pick", "text", "lang").limit(sample_docs)
         .select("text", "lang").collect()
     )
     return train_network([r["text"] for r in rows], [r["lang"] for r in rows])
