@@ -54,7 +54,7 @@ def test_handoff_message(spark):
     r = O.order_handoff(stored, recipient="100").first()
     assert r["items_text"] == "• a x2 = S/ 3.00\n• b x1 = S/ 2.67"
     assert "S/ 5.67" in r["message"] or "S/ 5.68" in r["message"]
-    assert r["link"].startswith("https://wa.me/100?text=Hola%2C%20soy%20Ana.")
+    assert r["link"].startswith("https://wa.me/100?text=Buenos%20d%C3%ADas%2C%20les%20escribe%20Ana%20")
 
 
 def test_lookup_prefix_and_fallback(spark):

@@ -70,9 +70,8 @@ def stored_orders(records: DataFrame) -> DataFrame:
         F.max(
             F.struct(
                 created.alias("_ts"),
-                F.col("created_at").alias("_created_text"),
-                F.col("order_json").isNotNull().alias("_has_json"),
-                *[F.col(c).alias(f"_{c}") for c in RECORD_COLUMNS if c != "order_id"],
+                F.col("order_json").alias("_order_json"),  # null sorts below any text
+                *[F.col(c).alias(f"_{c}") for c in RECORD_COLUMNS if c not in ("order_id", "order_json")],
             )
         ).alias("_w")
     )
@@ -119,13 +118,10 @@ def unparsed_orders(orders: DataFrame) -> DataFrame:
 
 # Hand-off message sent by the customer to the shop; placeholders are filled per order.
 HANDOFF_TEMPLATE = (
-    "Hola, soy {name}.\n\n"
-    "📦 *Pedido #{order_id}*\n\n"
-    "*Productos:*\n"
-    "{items}\n\n"
-    "💰 *Total: S/ {total}*\n\n"
-    "📱 Mi teléfono: {phone}\n\n"
-    "Quisiera completar mi compra. ¿Cómo procedo con el pago?"
+    "Buenos días, les escribe {name} (tel. {phone}) por la compra {order_id}:\n"
+    "{items}\n"
+    "Suma: S/ {total}\n"
+    "Indíquenme por favor las formas de pago."
 )
 DEFAULT_LINK_BASE = "https://wa.me/"
 
