@@ -49,13 +49,18 @@ def capitalize_words(col: Column) -> Column:
 def shortest_decimal(col: Column) -> Column:
     """Shortest round-trip decimal text of a double with at least one decimal.
 
-    ``17.8 -> '17.8'``, ``100 -> '100.0'``. Values whose text would be in
-    scientific notation are written with plain digits instead.
+    ``17.8 -> '17.8'``, ``100 -> '100.0'``. Where Spark writes scientific notation,
+    the same digits are written out plainly.
     """
     text = col.cast("string")
-    plain = F.regexp_replace(F.format_number(col, 10), ",", "")
-    plain = F.regexp_replace(plain, r"(\.\d*?[1-9])0+$|\.0+$", "$1")
-    plain = F.when(plain.contains("."), plain).otherwise(F.concat(plain, F.lit(".0")))
+    part = lambda i: F.regexp_extract(text, r"^(-?)(\d)\.(\d+)E(-?\d+)$", i)
+    digits = F.concat(part(2), F.when(part(3) == "0", "").otherwise(part(3)))
+    power = F.coalesce(part(4).try_cast("int"), F.lit(0))
+    whole = F.rpad(digits, F.greatest(F.length(digits), power + 1), "0")
+    rest = F.substring(whole, power + 2, F.length(whole))
+    large = F.concat(F.substring(whole, F.lit(1), power + 1), F.lit("."), F.when(rest == "", "0").otherwise(rest))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    plain = F.concat(part(1), F.when(power < 0, small).otherwise(large))
     return F.when(text.contains("E"), plain).otherwise(text)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.text import capitalize_words, strip_unicode
 
-_TRAILING_PHONE = r"(?U)^(.*?)(\d{9,11})\s*$"
+_TRAILING_PHONE = r"(?sU)^(.*?)(\d{9,11})\s*$"
 _LABEL = r"(?iU)^(nombre|name|cliente|client)\s*:\s*"
 _NON_DIGIT = r"(?U)\D"
 

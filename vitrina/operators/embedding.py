@@ -20,18 +20,17 @@ from pyspark.sql import types as T
 
 TEXT_WIDTH = 384
 BATCH = 32
-MAX_TOKENS = 128
 
 _WORD = re.compile(r"\w+", re.UNICODE)
 
 
-def hashing_encoder(width: int = TEXT_WIDTH, max_tokens: int = MAX_TOKENS) -> Callable:
+def hashing_encoder(width: int = TEXT_WIDTH) -> Callable:
     import xxhash
 
     def encode(texts: list[str]) -> np.ndarray:
         out = np.zeros((len(texts), width), dtype=np.float32)
         for row, text in enumerate(texts):
-            words = _WORD.findall((text or "").lower())[:max_tokens]
+            words = _WORD.findall((text or "").lower())
             grams = words + [f"{a} {b}" for a, b in zip(words, words[1:])]
             for g in grams:
                 h = xxhash.xxh64_intdigest(g)

@@ -205,11 +205,16 @@ def blocked_candidates(
     return hits.join(items.select("item_id", "cell_id"), "item_id")
 
 
+def deepened(k: F.Column, factor: int) -> F.Column:
+    """``k * factor``, at most the largest rank, an int."""
+    return F.least(k.cast("long") * factor, F.lit((1 << 31) - 1)).cast("int")
+
+
 def search_requests_k(qvecs: DataFrame, depth_factor: int = 1, default_k: int = DEFAULT_K):
     """Requests with a vector and a positive depth ``k * depth_factor``."""
     k = requested_k(F.col("top_k"), default_k)
     return qvecs.filter(F.col("vector").isNotNull() & (k > 0)).select(
-        "query_id", (k * F.lit(depth_factor)).cast("int").alias("k"), "vector"
+        "query_id", deepened(k, depth_factor).alias("k"), "vector"
     )
 
 
@@ -306,13 +311,18 @@ def assign_cells(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
 
 
 def train_centroids(vectors: DataFrame, cells: int, seed: int = 42, max_iter: int = 20) -> np.ndarray:
-    """k-means centroids of the vectors (a small fitted model, ``cells x width``)."""
+    """Unit centroids of the vectors by k-means on angles (``cells x width``).
+
+    Items go to the centroid with the largest inner product, which for centroids of
+    one length is the one at the smallest angle; so no trained cell ends up empty.
+    """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
     data = vectors.select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=cells, seed=seed, maxIter=max_iter, featuresCol="features").fit(data)
-    return np.array([c.astype(np.float32) for c in model.clusterCenters()], dtype=np.float32)
+    model = KMeans(k=cells, seed=seed, maxIter=max_iter, featuresCol="features", distanceMeasure="cosine").fit(data)
+    centres = np.array(model.clusterCenters())
+    return (centres / np.linalg.norm(centres, axis=1, keepdims=True)).astype(np.float32)
 
 
 def build_ivf(

@@ -93,8 +93,7 @@ def with_epochs(decoded: DataFrame) -> DataFrame:
 def search_requests_of(actions: DataFrame, query_vectors: DataFrame) -> DataFrame:
     """Distinct (query_id, k) searches of the log with their vectors, keyed by ``req``.
 
-    ``req`` packs the pair into one long so hits can be computed once per
-    distinct pair.
+    ``req`` stands for the pair, so hits can be computed once per distinct pair.
     """
     searches = actions.filter(F.col("kind") == "search_products").select(
         "query_id", F.col("top_k").alias("k")
@@ -105,7 +104,8 @@ def search_requests_of(actions: DataFrame, query_vectors: DataFrame) -> DataFram
 
 
 def request_key(query_id: str, k: str) -> F.Column:
-    return F.col(query_id) * F.lit(1 << 20) + F.least(F.col(k), F.lit((1 << 20) - 1))
+    """A 64-bit hash of the pair, for ids and depths of any size."""
+    return F.xxhash64(F.col(query_id).cast("long"), F.col(k).cast("long"))
 
 
 def replay(actions: DataFrame, hits: DataFrame, country_prefix: str = "51", whole_words: bool = False):
@@ -301,7 +301,7 @@ def replay(actions: DataFrame, hits: DataFrame, country_prefix: str = "51", whol
         "order_id",
         F.concat(
             F.lit("ORD-"),
-            utc_text(F.col("ts"), "yyyyMMddHHmmss"),
+            F.regexp_replace(F.substring(utc_text(F.col("ts")), 1, 19), "[^0-9]", ""),
             F.lit("-"),
             F.col("session_id").cast("string"),
             F.lit("-"),
@@ -427,7 +427,7 @@ def replay(actions: DataFrame, hits: DataFrame, country_prefix: str = "51", whol
 
 def flatten_orders(orders: DataFrame) -> DataFrame:
     """Orders as stored records: string fields plus a full JSON copy (nulls kept)."""
-    created_text = utc_text(F.col("created_at"), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS")
+    created_text = utc_text(F.col("created_at"))
     doc = F.struct(
         F.col("order_id").alias("order_id"),
         F.struct(

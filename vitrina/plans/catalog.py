@@ -14,7 +14,7 @@ from vitrina.operators import cleaning as C
 from vitrina.operators import features as FE
 from vitrina.operators import search as S
 from vitrina.operators.common import gapless_index, ordered_positions
-from vitrina.session import run_folder
+from vitrina.session import run_folder, source_state
 from vitrina.sources.tables import read_table
 from vitrina.sources import vector_store as VS
 
@@ -247,7 +247,9 @@ def run_index_build(
     by cell), ``centroids``, ``serving`` and ``id_map`` (JSON). Returns the
     row counts and the index kind.
     """
-    processed_at = processed_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    processed_at = processed_at or dt.datetime.now(dt.timezone.utc)
+    if processed_at.tzinfo is None:
+        processed_at = processed_at.replace(tzinfo=dt.timezone.utc)
     rows = catalog_rows(spark, base)
     seen, kept = Observation("rows_in"), Observation("rows_out")
     cleaned = C.validated_catalog(rows.observe(seen, F.count(F.lit(1)).alias("n"))).observe(
@@ -271,7 +273,7 @@ def run_index_build(
         F.count(F.lit(1)).alias("product_count"),
         F.count_distinct("category").alias("category_count"),
     ).select(
-        F.lit(processed_at).cast("timestamp").alias("processed_at"),
+        F.timestamp_micros(F.lit(round(processed_at.timestamp() * 1_000_000))).alias("processed_at"),
         "product_count",
         "category_count",
         F.array(*[F.lit(c) for c in snapshot.columns]).alias("columns"),
@@ -310,15 +312,21 @@ def run_index_build(
     return {**counts, "vectors": n, "kind": kind, "edges": edges, "decisions": decisions}
 
 
-_BUILT: dict[tuple[str, str], str] = {}
+_BUILT: dict[tuple, str] = {}
 
 
-def stored_index(spark: SparkSession, base: str) -> str:
-    """Folder of the index built from ``base`` in this application, built on first use."""
-    key = (spark.sparkContext.applicationId, base)
+def _index_key(spark: SparkSession, base: str, processed_at: dt.datetime | None = None) -> tuple:
+    """Differs once an input of the index is rewritten."""
+    inputs = source_state(spark, f"{base}/catalog_rows.parquet", f"{base}/text_vectors.parquet")
+    return spark.sparkContext.applicationId, base, inputs, processed_at
+
+
+def stored_index(spark: SparkSession, base: str, processed_at: dt.datetime | None = None) -> str:
+    """Folder of the index of the tables in ``base`` as they are now, built on first use."""
+    key = _index_key(spark, base, processed_at)
     if key not in _BUILT:
         folder = run_folder(spark, "index")
-        run_index_build(spark, base, folder)
+        run_index_build(spark, base, folder, processed_at)
         _BUILT[key] = folder
     return _BUILT[key]
 
@@ -327,7 +335,7 @@ def catalog_index_build(spark: SparkSession, base: str) -> DataFrame:
     """Run the preparation job and return one row per cleaned product."""
     folder = run_folder(spark, "index")
     run_index_build(spark, base, folder)
-    _BUILT[(spark.sparkContext.applicationId, base)] = folder
+    _BUILT[_index_key(spark, base)] = folder
     serving = spark.read.parquet(f"{folder}/serving")
     snapshot = spark.read.parquet(f"{folder}/snapshot").select(
         F.col("product_id").cast("long").alias("product_id"), "sales_velocity"
@@ -370,8 +378,9 @@ MANIFEST_SCHEMA = T.StructType(
 )
 
 
-def dataset_manifest(spark: SparkSession, base: str) -> DataFrame:
-    folder = stored_index(spark, base)
+def dataset_manifest(spark: SparkSession, base: str, processed_at: dt.datetime | None = None) -> DataFrame:
+    """Time of processing (UTC, by default that of the build), sizes and columns of the snapshot."""
+    folder = stored_index(spark, base, processed_at)
     return spark.read.schema(MANIFEST_SCHEMA).json(f"{folder}/manifest")
 
 

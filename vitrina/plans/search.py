@@ -32,7 +32,7 @@ def load_index(spark: SparkSession, base: str) -> StoredIndex:
     return StoredIndex(spark, stored_index(spark, base))
 
 
-_IVF: dict[tuple[str, str], str] = {}
+_IVF: dict[str, str] = {}
 
 
 def ivf_index(spark: SparkSession, base: str, max_cells: int = 50, seed: int = 42) -> StoredIndex:
@@ -45,7 +45,7 @@ def ivf_index(spark: SparkSession, base: str, max_cells: int = 50, seed: int = 4
     index = load_index(spark, base)
     if index.is_ivf:
         return index
-    key = (spark.sparkContext.applicationId, base)
+    key = index.folder
     if key not in _IVF:
         folder = run_folder(spark, "ivf-index")
         vectors = index.vectors.drop("cell_id")
@@ -155,7 +155,7 @@ def search_hits(index: StoredIndex, requests: DataFrame, nprobe: int = 1) -> Dat
     Candidates are fetched to depth 2k: exact search on an exact index,
     inverted-file search otherwise.
     """
-    deep = requests.withColumn("k", (F.col("k") * 2).cast("int"))
+    deep = requests.withColumn("k", S.deepened(F.col("k"), 2))
     if index.is_ivf:
         candidates = S.ivf_topk(index.vectors, deep, index.centroids, nprobe).drop("cell_id")
     else:

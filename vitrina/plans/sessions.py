@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from vitrina.operators import contacts as CT
 from vitrina.operators import search as S
 from vitrina.operators import sessions as SS
 from vitrina.plans.search import load_index, search_hits
-from vitrina.session import materialize, run_folder
+from vitrina.session import delete_folder, matching_paths, materialize, path_exists, run_folder
 from vitrina.sources.tables import read_table
 
 
@@ -133,25 +134,27 @@ def order_flatten(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_orders(orders: DataFrame, path: str) -> None:
-    """Store orders partitioned by order date, idempotently by order_id.
+    """Store orders partitioned by order date, one row per order_id, the newest write kept.
 
-    Each date partition is rewritten whole from the union of what it held and
-    the new orders, keeping one row per order_id, so a rerun or a retry after
-    a failed write leaves exactly one row per order. Dynamic partition
-    overwrite replaces only the dates present in the new orders.
+    Each date of the new orders is rewritten from the union of what it held and the
+    new orders; columns that one side lacks are null there. The union is staged in
+    full first, and the staged copy goes only after the dates were replaced. If a
+    run breaks off in between, the next one takes up what it had staged.
     """
     spark = orders.sparkSession
     fresh = orders.withColumn("order_date", F.to_date("created_at"))
-    try:
-        existing = spark.read.parquet(path)
-        dates = fresh.select("order_date").distinct()
-        current = existing.join(dates, "order_date", "left_semi")
-        combined = fresh.unionByName(current.select(*fresh.columns))
-    except Exception:
-        combined = fresh
-    winners = combined.dropDuplicates(["order_id"])
+    join = lambda a, b: a.unionByName(b, allowMissingColumns=True)
+    broken_off = [done.rpartition("/")[0] for done in matching_paths(spark, f"{path}-staging-*/_SUCCESS")]
+    sources = [spark.read.parquet(folder).withColumn("_rank", F.lit(0)) for folder in broken_off]
+    combined = reduce(join, sources, fresh.withColumn("_rank", F.lit(2)))
+    if path_exists(spark, path):
+        current = spark.read.option("mergeSchema", True).parquet(path)
+        dates = combined.select("order_date").distinct()
+        combined = join(combined, current.join(dates, "order_date", "left_semi").withColumn("_rank", F.lit(1)))
+    kept = [c for c in combined.columns if c != "_rank"]
+    winners = combined.groupBy("order_id").agg(F.max_by(F.struct(*kept), "_rank").alias("o")).select("o.*")
     staged = f"{path}-staging-{uuid.uuid4().hex[:12]}"
-    winners.write.mode("overwrite").parquet(staged)
+    winners.write.parquet(staged)
     (
         spark.read.parquet(staged)
         .write.mode("overwrite")
@@ -159,6 +162,7 @@ def write_orders(orders: DataFrame, path: str) -> None:
         .partitionBy("order_date")
         .parquet(path)
     )
+    delete_folder(spark, staged)
 
 
 def run_session_job(spark: SparkSession, base: str, out_dir: str) -> dict[str, str]:

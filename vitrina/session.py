@@ -39,10 +39,41 @@ def run_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/vitrina-{name}-{uuid.uuid4().hex[:12]}"
 
 
+def _located(spark: SparkSession, path: str):
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    store, target = _located(spark, path)
+    return store.exists(target)
+
+
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a glob pattern, in order of name."""
+    store, target = _located(spark, pattern)
+    return sorted(f.getPath().toString() for f in store.globStatus(target) or [])
+
+
+def source_state(spark: SparkSession, *paths: str) -> tuple:
+    """Names, sizes and times of the files of tables; differs once a table is rewritten."""
+    found = []
+    for path in paths:
+        store, target = _located(spark, path)
+        found += [(f.getPath().toString(), f.getLen(), f.getModificationTime()) for f in store.listStatus(target)]
+    return tuple(sorted(found))
+
+
 def delete_on_exit(spark: SparkSession, path: str) -> None:
     """Have the store drop ``path``, a folder made by this run, when the session's JVM ends."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(target)
+    store, target = _located(spark, path)
+    store.deleteOnExit(target)
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Drop a folder that this run has made."""
+    store, target = _located(spark, path)
+    store.delete(target, True)
 
 
 def written(df: DataFrame, name: str) -> DataFrame:
@@ -84,11 +115,16 @@ def years_before(value: _dt.datetime, years: int) -> _dt.datetime:
         return value.replace(year=value.year - years, day=28)
 
 
-def utc_text(col: Column, fmt: str) -> Column:
-    """Format an instant as UTC wall-clock text whatever the session zone."""
-    spark = SparkSession.getActiveSession()
-    zone = spark.conf.get("spark.sql.session.timeZone") if spark else "UTC"
-    return F.date_format(F.to_utc_timestamp(col, zone), fmt)
+def utc_text(col: Column) -> Column:
+    """An instant's UTC wall clock as ``yyyy-MM-ddTHH:mm:ss.ffffff``, whatever the session zone.
+
+    Counted from the epoch without a zone: formatting a shifted local time would move
+    hours that a change to summer time skips.
+    """
+    micros = F.unix_micros(col)
+    seconds = F.make_dt_interval(secs=F.floor(micros / 1_000_000).cast("decimal(18,6)"))
+    clock = (F.lit("1970-01-01").cast("timestamp_ntz") + seconds).cast("string")
+    return F.concat(F.replace(clock, F.lit(" "), F.lit("T")), F.lit("."), F.lpad(F.pmod(micros, F.lit(1_000_000)).cast("string"), 6, "0"))
 
 
 def materialize(df):
