@@ -66,23 +66,23 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def _priced_fills(prices: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Unbounded knapsack: for each room, the highest price and the length to place first (0: none)."""
+def _priced_fills(prices: np.ndarray, capacity: int) -> np.ndarray:
+    """Unbounded knapsack: for each room, the length to place first at the highest price (0: none)."""
     best, first = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
     for room in range(1, capacity + 1):
         gains = prices[1 : room + 1] + best[room - 1 :: -1]
         pick = int(gains.argmax())
         if gains[pick] > 0:
             best[room], first[room] = gains[pick], pick + 1
-    return best, first
+    return first
 
 
-def solve_configurations(counts: np.ndarray, step: float = 0.1, rounds: int = 100) -> dict[tuple[int, ...], float]:
+def solve_configurations(counts: np.ndarray, step: float = 0.1, rounds: int = 200) -> dict[tuple[int, ...], float]:
     """How often to use each way of filling a sequence, as fractions.
 
-    ``counts[l]`` pieces have length l; the last length is the capacity. In each
-    round the weight of a length falls with the share of its pieces covered, and
-    fills are used whose price comes near the best; how near loosens by the round.
+    ``counts[l]`` pieces have length l; the last length is the capacity. Each round
+    covers an even part of what is left, led by the longest pieces, which have the
+    fewest partners. The weight of a length falls as more of its pieces are covered.
     """
     capacity = len(counts) - 1
     left, sizes = counts.astype(float), np.arange(capacity + 1)
@@ -93,23 +93,22 @@ def solve_configurations(counts: np.ndarray, step: float = 0.1, rounds: int = 10
         if not open_.any():
             break
         share = np.divide(left, counts, out=np.zeros(capacity + 1), where=counts > 0)
-        weight = weight * np.exp(step * (share - np.average(share, weights=counts * sizes)))
-        prices = np.where(open_, weight, -1.0)
-        best, first = _priced_fills(prices, capacity)
-        least = best[capacity] * (1 - (turn / (rounds - 1)) ** 3)
+        weight = weight * np.exp(step * (share - np.average(share, weights=counts * sizes)) / rounds)
+        first = _priced_fills(np.where(open_, weight, -1.0), capacity)
+        goal = left @ sizes / (rounds - turn)
         for length in np.flatnonzero(open_)[::-1].tolist():
             fill, room = [length], capacity - length
-            if prices[length] + best[room] < least - 1e-9:
-                continue
             while room and first[room]:
                 fill.append(int(first[room]))
                 room -= fill[-1]
-            need = Counter(fill)
-            amount = min(max(step * counts[length], 1.0), *(left[size] / n for size, n in need.items()))
+            amount = min(left[size] / n for size, n in Counter(fill).items())
             if amount > 1e-9:
                 used[tuple(sorted(fill, reverse=True))] += amount
-                for size, n in need.items():
-                    left[size] -= n * amount
+                for size in fill:
+                    left[size] -= amount
+                goal -= amount * sum(fill)
+                if goal <= 0:
+                    break
     return used
 
 
