@@ -35,7 +35,8 @@ def _replay(spark):
     ]
     actions = spark.createDataFrame(rows, "session_id long, seq long, ts timestamp, action string, arguments string")
     decoded = SS.with_epochs(SS.decode_actions(actions))
-    req = 1 * (1 << 20) + 5
+    search = spark.createDataFrame([(1, 5)], "query_id long, k int")
+    req = search.select(SS.request_key("query_id", "k")).first()[0]
     hits = spark.createDataFrame(
         [
             (req, 1, 7, "siete", 10.0, 3, "N/A", "N/A"),
