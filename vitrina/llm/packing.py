@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.llm.tokens import text_encoder
-from vitrina.llm.words import slices, texts_of
+from vitrina.llm.words import ENCODED_SLICE_BYTES, slices, texts_of
 from vitrina.session import written
 
 END_ID = 0
@@ -44,7 +44,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     def cut(batches):
         encoder, seen = text_encoder(tokenizer), np.zeros(capacity + 1, np.int64)
         block, end = TaskContext.get().partitionId(), np.array([END_ID], "<u4")
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODED_SLICE_BYTES):
             rows, piece, start, length, crc = [], [], [], [], []
             for row, ids in enumerate(encoder.ids(texts_of(batch))):
                 ids = np.append(ids, end)

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitrina.llm.tokens import text_encoder
-from vitrina.llm.words import slices, texts_of
+from vitrina.llm.words import ENCODED_SLICE_BYTES, slices, texts_of
 from vitrina.session import delete_on_exit, run_folder, written
 
 END_ID = 0
@@ -74,7 +74,7 @@ def write_records(docs: DataFrame, tokenizer: str, folder: str, rows_per_file: i
         encoder, sink, at, row_no = text_encoder(tokenizer), None, 0, 0
         width = "<u2" if encoder.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
         try:
-            for batch in slices(batches):
+            for batch in slices(batches, ENCODED_SLICE_BYTES):
                 if sink is None:
                     store, root = fs.FileSystem.from_uri(folder)
                     name = f"{uuid.uuid4().hex}.{width[1:]}"

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.tokens import text_encoder
-from vitrina.llm.words import slices, texts_of
+from vitrina.llm.words import ENCODED_SLICE_BYTES, slices, texts_of
 
 
 def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFrame:
@@ -26,7 +26,7 @@ def count_tokens(docs: DataFrame, tokenizer: str, limit: int = 2048) -> DataFram
 
     def count(batches):
         encoder = text_encoder(tokenizer)
-        for batch in slices(batches):
+        for batch in slices(batches, ENCODED_SLICE_BYTES):
             texts = texts_of(batch)
             n_bytes = pc.binary_length(texts).cast(pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), n_bytes, pa.array(encoder.counts(texts))], names=["doc_id", "n_bytes", "n_tokens"])
