@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from vitrina.functions.text import shortest_decimal
+from vitrina.operators import features as FE
 from vitrina.operators import orders as O
 from vitrina.operators import search as S
 from vitrina.operators.contacts import with_split_contact
@@ -13,6 +14,7 @@ from vitrina.operators.embedding import hashing_encoder
 from vitrina.operators.sessions import request_key
 from vitrina.plans import catalog
 from vitrina.session import run_folder, utc_text
+from vitrina.sources.csv_export import CSV_OPTIONS, read_csv
 from vitrina.sources.tables import SCHEMAS
 
 
@@ -79,3 +81,25 @@ def test_stored_tables_follow_the_catalogue(spark, small_base):
     assert catalog.id_map_export(spark, base).count() == want
     assert catalog.dataset_manifest(spark, base).first()["product_count"] == want
     assert catalog.vector_store_roundtrip(spark, base).count() <= want
+
+
+def test_csv_keeps_empty_strings_apart_from_nulls(spark):
+    rows = [("", None, 1), (None, "", None), (' "x", ', "a\nb", 3)]
+    df = spark.createDataFrame(rows, "a string, b string, n int")
+    path = run_folder(spark, "csv-round-trip")
+    df.write.options(**CSV_OPTIONS).csv(path)
+    assert sorted(map(tuple, read_csv(spark, path, df.schema).collect()), key=str) == sorted(rows, key=str)
+
+
+def test_validated_catalog_reports_row_counts(spark, small_base, caplog):
+    with caplog.at_level("INFO", logger="vitrina.plans.catalog"):
+        kept = catalog.validated_catalog(spark, small_base).count()
+    read = catalog.catalog_rows(spark, small_base).count()
+    assert f"catalogue: {read} rows read, {kept} kept" in caplog.text
+
+
+def test_standardize_features_writes_its_moments(spark, small_base):
+    path = run_folder(spark, "moments")
+    assert catalog.standardize_features(spark, small_base, path).count() > 0
+    want = FE.fit_moments(catalog.cleaned_catalog(spark, small_base)).collect()
+    assert sorted(map(str, spark.read.parquet(path).collect())) == sorted(map(str, want))

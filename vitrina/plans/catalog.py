@@ -14,7 +14,7 @@ from vitrina.operators import cleaning as C
 from vitrina.operators import features as FE
 from vitrina.operators import search as S
 from vitrina.operators.common import gapless_index, ordered_positions
-from vitrina.session import run_folder, source_state
+from vitrina.session import run_folder, source_state, written
 from vitrina.sources.tables import read_table
 from vitrina.sources import vector_store as VS
 
@@ -51,11 +51,9 @@ VALIDATED_COLUMNS = [f.name for f in C.CATALOG_EXPORT_SCHEMA.fields if f.name !=
 def validated_catalog(spark: SparkSession, base: str) -> DataFrame:
     """The cleaned catalogue; the input and output row counts are logged."""
     rows = catalog_rows(spark, base)
-    seen = Observation("catalog_rows_in")
-    kept = Observation("catalog_rows_out")
-    observed = rows.observe(seen, F.count(F.lit(1)).alias("rows"))
-    cleaned = C.validated_catalog(observed).observe(kept, F.count(F.lit(1)).alias("rows"))
-    return cleaned.select(*VALIDATED_COLUMNS)
+    cleaned = written(C.validated_catalog(rows).select(*VALIDATED_COLUMNS), "validated-catalog")
+    log.info("catalogue: %d rows read, %d kept", rows.count(), cleaned.count())
+    return cleaned
 
 
 def narrow_types(spark: SparkSession, base: str, narrow_money: bool = False) -> DataFrame:
@@ -96,9 +94,16 @@ def product_description(spark: SparkSession, base: str) -> DataFrame:
     return FE.with_description(cleaned_catalog(spark, base)).select("product_id", "description")
 
 
-def standardize_features(spark: SparkSession, base: str) -> DataFrame:
+def standardize_features(spark: SparkSession, base: str, moments_path: str | None = None) -> DataFrame:
+    """Z-scored features; the fitted means and deviations are written to ``moments_path``.
+
+    By default that is a new folder under the shared one, named in the log.
+    """
     cleaned = cleaned_catalog(spark, base)
-    moments = FE.fit_moments(cleaned).collect()
+    path = moments_path or run_folder(spark, "feature-moments")
+    FE.fit_moments(cleaned).write.parquet(path)
+    log.info("feature moments: %s", path)
+    moments = spark.read.parquet(path).collect()  # one row per feature
     return FE.with_features(cleaned, moments).select("product_id", "features")
 
 
