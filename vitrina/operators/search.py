@@ -25,7 +25,7 @@ ITEM_BLOCK = 2048
 QUERY_BLOCK = 1024
 SCORE_PLACES = 6
 
-CANDIDATE_SCHEMA = "query_id long, k int, item_id long, score double"
+CANDIDATE_SCHEMA = "query_id long, k int, cell_id int, item_id long, score double"
 
 
 def query_vectors(requests: DataFrame, text_width: int = 384, pad: int = 5) -> DataFrame:
@@ -63,8 +63,8 @@ def _score_block(metric: str, places: int):
 
     def score(items: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
         if items.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "k": [], "item_id": [], "score": []}).astype(
-                {"query_id": "int64", "k": "int32", "item_id": "int64", "score": "float64"}
+            return pd.DataFrame({"query_id": [], "k": [], "cell_id": [], "item_id": [], "score": []}).astype(
+                {"query_id": "int64", "k": "int32", "cell_id": "int32", "item_id": "int64", "score": "float64"}
             )
         items = items.sort_values("item_id", kind="stable")
         x = np.stack(items["vector"].to_numpy()).astype(np.float64)
@@ -88,6 +88,7 @@ def _score_block(metric: str, places: int):
             {
                 "query_id": queries["query_id"].to_numpy()[rows],
                 "k": queries["k"].to_numpy().astype(np.int32)[rows],
+                "cell_id": np.full(len(rows), items["cell_id"].iloc[0], np.int32),
                 "item_id": item_ids[picked],
                 "score": scores[rows, picked],
             }
@@ -126,9 +127,8 @@ def blocked_topk_raw(
     """Unranked candidates: each query's best ``k`` per scored block.
 
     ``items``: ``cell_id, item_id, vector``; ``queries``: ``cell_id, query_id,
-    k, vector`` (a query may appear in several cells). Returns ``query_id,
-    rank, item_id, score`` ranked by score (descending for inner product,
-    ascending for squared L2), then item_id.
+    k, vector`` (a query may appear in several cells). Returns ``query_id, k,
+    cell_id, item_id, score``.
     """
     item_counts = items.groupBy("cell_id").agg(F.count(F.lit(1)).alias("_ni"))
     query_counts = queries.groupBy("cell_id").agg(F.count(F.lit(1)).alias("_nq"))
@@ -169,9 +169,12 @@ def rank_candidates(
     metric: str = "ip",
     by: tuple[str, ...] = (),
     k_bound: int | None = None,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Keep the best ``k`` candidates per query (and per ``by`` columns), numbered from 1.
 
+    ``carry`` names further columns of the candidates to return.
+
     ``k_bound``, the largest ``k`` of any query, lets Spark keep at most that
     many candidates per query in each partition before the shuffle (a
     partial group limit), so a query's candidates from many blocks are cut
@@ -184,27 +187,10 @@ def rank_candidates(
     if k_bound is not None:
         keep = (F.col("rank") <= F.lit(int(k_bound))) & keep
     return ranked.filter(keep).select(
-        "query_id", *by, F.col("rank").cast("int").alias("rank"), "item_id", "score"
+        "query_id", *by, F.col("rank").cast("int").alias("rank"), "item_id", "score", *carry
     )
 
 
-def blocked_candidates(
-    items: DataFrame,
-    queries: DataFrame,
-    metric: str = "ip",
-    item_block: int = ITEM_BLOCK,
-    query_block: int = QUERY_BLOCK,
-    places: int = SCORE_PLACES,
-) -> DataFrame:
-    """Each query's best ``k`` items within every (cell, item block) it shares.
-
-    Returns ``query_id, k, cell_id, item_id, score``.
-    """
-    tagged = items.select("cell_id", "item_id", "vector")
-    hits = blocked_topk_raw(tagged, queries, metric, item_block, query_block, places)
-    return hits.join(items.select("item_id", "cell_id"), "item_id")
-
-
 def deepened(k: F.Column, factor: int) -> F.Column:
     """``k * factor``, at most the largest rank, an int."""
     return F.least(k.cast("long") * factor, F.lit((1 << 31) - 1)).cast("int")
@@ -285,12 +271,10 @@ def ivf_topk(
     ``items`` carry ``cell_id``; the result adds the hit's ``cell_id``.
     """
     probed = probe_cells(requests, centroids, nprobe, metric).drop("probe_rank")
-    hits = blocked_topk(
+    raw = blocked_topk_raw(
         items.select("cell_id", "item_id", "vector"), probed, metric=metric, **kw
     )
-    return hits.join(items.select("item_id", "cell_id"), "item_id").select(
-        "query_id", "rank", "item_id", "score", "cell_id"
-    )
+    return rank_candidates(raw, metric, k_bound=largest_k(probed), carry=("cell_id",))
 
 
 def assign_cells(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
@@ -376,9 +360,7 @@ def ivf_topk_by_depth(
     raw = blocked_topk_raw(
         items.select("cell_id", "item_id", "vector"), probed.drop("probe_rank"), **kw
     )
-    per_cell = raw.join(items.select("item_id", "cell_id"), "item_id").join(
-        probed.select("query_id", "cell_id", "probe_rank"), ["query_id", "cell_id"]
-    )
+    per_cell = raw.join(probed.select("query_id", "cell_id", "probe_rank"), ["query_id", "cell_id"])
     per_cell = materialize(per_cell)
     k_bound = largest_k(requests)
     frames = []

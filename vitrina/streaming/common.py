@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.session import path_exists
+
 
 def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
     """Write one micro-batch's rows under ``sink/batch_id=<id>``, replacing a replay's."""
@@ -13,10 +15,9 @@ def write_batch(df: DataFrame, sink: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, sink: str, before: int | None = None) -> DataFrame | None:
     """All written batches (optionally only those before ``before``), or None."""
-    try:
-        df = spark.read.parquet(sink)
-    except Exception:
+    if not path_exists(spark, sink):
         return None
+    df = spark.read.parquet(sink)
     if before is not None:
         df = df.filter(F.col("batch_id") < before)
     return df

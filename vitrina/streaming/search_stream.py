@@ -1,23 +1,21 @@
 """Streaming search: answer requests as their files land, against a stored index.
 
-The stream keeps no per-query state, so nothing grows with the number of
-distinct requests. Each micro-batch drops repeated rows of a query within
-itself and writes its answers under its batch id (a replayed batch
-overwrites its own output). A copy that lands in a later batch is answered
-again against the same index, giving the same rows; the answer view keeps,
-per query, the rows of the latest batch that answered it, so each query
-appears once.
+The stream remembers the ids it has answered as keyed state in its checkpoint,
+so a copy of a request is dropped whenever it lands, also after a restart, and
+a batch costs what its own requests cost. Copies may come at any time, so the
+state is kept for good: one id for each distinct request, spread over the
+shuffle partitions. Each micro-batch writes its answers under its batch id, and
+a replayed batch overwrites its own output, so the sink holds each answer once.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from vitrina.operators import search as S
 from vitrina.plans.search import StoredIndex, search_hits
 from vitrina.sources.tables import SCHEMAS
-from vitrina.streaming.common import latest_version, read_batches, run_available, write_batch
+from vitrina.streaming.common import read_batches, run_available, write_batch
 
 
 def run_search_stream(
@@ -33,10 +31,11 @@ def run_search_stream(
         spark.readStream.schema(SCHEMAS["search_requests"])
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing)
+        .dropDuplicates(["query_id"])
     )
 
     def answer(batch: DataFrame, batch_id: int) -> None:
-        qv = S.search_requests_k(S.query_vectors(batch.dropDuplicates(["query_id"])))
+        qv = S.search_requests_k(S.query_vectors(batch))
         hits = search_hits(index, qv).select("query_id", "rank", "item_id", "score")
         write_batch(hits, sink, batch_id)
 
@@ -47,4 +46,4 @@ def read_answers(spark: SparkSession, sink: str) -> DataFrame:
     df = read_batches(spark, sink)
     if df is None:
         return spark.createDataFrame([], "query_id long, rank int, item_id long, score double")
-    return latest_version(df, ["query_id"]).select("query_id", "rank", "item_id", "score")
+    return df.select("query_id", "rank", "item_id", "score")
