@@ -49,6 +49,9 @@ def test_search_stream_answers_late_copies_once(spark, base):
         for r in search.product_search(spark, base).select("query_id", "rank", "item_id", "score").collect()
     )
     assert got == want
+    # The sink itself holds each answer once, not only the view of it.
+    sink = spark.read.parquet(f"{folder}/sink")
+    assert sink.count() == sink.select("query_id", "rank").distinct().count() == len(want)
 
 
 def test_orders_stream_restart_equals_batch(spark, small_base):
@@ -68,3 +71,26 @@ def test_orders_stream_restart_equals_batch(spark, small_base):
     got = sorted(tuple(r) for r in OST.current_orders(spark, folder).select(*cols).collect())
     want = sorted(tuple(r) for r in sessions.session_orders(spark, small_base).select(*cols).collect())
     assert got and got == want
+    # Copies of all actions touch every session again, but no stored order is written anew.
+    sink = f"{folder}/orders"
+    before = spark.read.parquet(sink).count()
+    actions.repartition(1).write.mode("append").parquet(landing)
+    OST.run_orders_stream(spark, small_base, landing, folder, f"{folder}/checkpoint")
+    assert spark.read.parquet(sink).count() == before
+    assert sorted(tuple(r) for r in OST.current_orders(spark, folder).select(*cols).collect()) == want
+
+
+def test_order_changes_write_new_changed_and_undone_orders(spark):
+    from vitrina.plans.sessions import ORDER_COLUMNS
+    from vitrina.streaming import orders_stream as OST
+
+    def orders(*rows):
+        df = spark.createDataFrame(rows, "session_id long, order_id string, total_items int")
+        return df.select(*(F.col(c) if c in df.columns else F.lit("x").alias(c) for c in ORDER_COLUMNS))
+
+    earlier = orders((1, "same", 1), (1, "changed", 1), (1, "undone", 1), (2, "untouched", 1))
+    earlier = earlier.withColumns({"withdrawn": F.lit(False), "batch_id": F.lit(0)})
+    now = orders((1, "same", 1), (1, "changed", 2), (1, "new", 1))
+    found = OST.order_changes(now, earlier, spark.createDataFrame([(1,)], "session_id long"))
+    got = {(r["order_id"], r["total_items"], r["withdrawn"]) for r in found.collect()}
+    assert got == {("changed", 2, False), ("new", 1, False), ("undone", 1, True)}

@@ -6,9 +6,10 @@ those sessions over their whole log with the batch operators. The log is
 partitioned by a hash bucket of the session id, and a batch reads only the
 buckets of the sessions it touched (at most ``LOG_BUCKETS`` values come back
 to the driver), so a batch that touches few sessions does not scan the
-whole history. The touched
-sessions' orders and outcomes are written under the batch id; the current
-view keeps, per session, the output of the latest batch that replayed it.
+whole history. Of the touched sessions' orders, a batch writes those that are
+new or that late actions have changed, and withdraws those that late actions
+have undone; an order that stays the same is written once. The current view
+keeps the latest version of each order, and the latest outcomes per session.
 Because each session is replayed in seq order over all its actions, the
 result does not depend on arrival order, and it equals the batch job.
 """
@@ -25,6 +26,7 @@ from vitrina.streaming.common import latest_version, read_batches, run_available
 
 # Hash buckets of session ids in the accumulated action log.
 LOG_BUCKETS = 64
+ORDER_KEY = ["session_id", "order_id"]
 
 
 def run_orders_stream(
@@ -58,10 +60,8 @@ def run_orders_stream(
         session_log = log.join(touched, "session_id", "left_semi")
         result = replay_log(spark, base, session_log)
         orders = result["orders"].select(*ORDER_COLUMNS)
-        marker = touched.select("session_id", F.lit(None).cast("string").alias("order_id"))
-        write_batch(
-            orders.unionByName(marker, allowMissingColumns=True), orders_dir, batch_id
-        )
+        earlier = read_batches(spark, orders_dir, before=batch_id)
+        write_batch(order_changes(orders, earlier, touched), orders_dir, batch_id)
         write_batch(
             result["cart"].select("session_id", "seq", "epoch", "outcome", "item_id", "line_quantity", "cart_total"),
             outcomes_dir,
@@ -71,10 +71,24 @@ def run_orders_stream(
     run_available(actions.writeStream.foreachBatch(apply), checkpoint)
 
 
-def current_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+def order_changes(orders: DataFrame, earlier: DataFrame | None, touched: DataFrame) -> DataFrame:
+    """What to write so that the stored orders of the ``touched`` sessions become ``orders``.
+
+    New and changed orders, and with ``withdrawn`` set, stored ones that no longer exist.
+    """
+    if earlier is None:
+        return orders.withColumn("withdrawn", F.lit(False))
+    stored = latest_orders(earlier.join(touched, "session_id", "left_semi"))
+    changed = orders.subtract(stored).withColumn("withdrawn", F.lit(False))
+    undone = stored.join(orders.select(*ORDER_KEY), ORDER_KEY, "left_anti")
+    return changed.unionByName(undone.withColumn("withdrawn", F.lit(True)))
+
+
+def latest_orders(written: DataFrame) -> DataFrame:
+    """The last version of each order, without withdrawn ones."""
+    return latest_version(written, ORDER_KEY).filter(~F.col("withdrawn")).select(*ORDER_COLUMNS)
+
+
+def current_orders(spark: SparkSession, out_dir: str) -> DataFrame | None:
     df = read_batches(spark, f"{out_dir}/orders")
-    if df is None:
-        return None
-    return latest_version(df, ["session_id"]).filter(F.col("order_id").isNotNull()).select(
-        *ORDER_COLUMNS
-    )
+    return None if df is None else latest_orders(df)
