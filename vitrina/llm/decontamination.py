@@ -1,15 +1,17 @@
 """Documents that hold benchmark questions, also with other numbers or names.
 
-Texts are brought to a template: case and punctuation go, and numbers, units and
-names become typed placeholders. Windows of template words are hashed and joined
-to those of the benchmark. Where one matches, the placeholders' values are
-compared: a question asked anew with other values maps each old value to one
-new value, and chance matches of a template don't.
+Texts are cut into windows of words without case and punctuation, and each window
+is read as templates in which numbers, units and names are typed placeholders. How a window is read depends on its own words only,
+never on what stands around it, so a question reads the same wherever it is copied
+to. Hashes of windows are joined to those of the benchmark. Where a template
+matches, the placeholders' values are compared: a question asked anew with other
+values maps each old value to one new value, and chance matches of a template don't.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from vitrina.llm.words import Words, slices, split_words, texts_of
 from vitrina.session import written
 
-# Words of a window; a shorter question is one window. At least half of them are no placeholders.
+# Words of a window; a shorter question is one window. At least half of a template's words are no placeholders.
 WINDOW = 12
 # Buckets of window hashes sent to every task: at most this many, however large the benchmark.
 FILTER_BITS = 22
@@ -31,8 +33,15 @@ _UNITS = frozenset(
     "metres meters kilometres kilometers miles inches feet yards grams kilograms pounds ounces litres liters gallons "
     "seconds minutes hours days weeks months years dollars euros cents percent degrees".split()
 )
+# Words that often open a sentence with a capital and are no names.
+_OPENERS = frozenset(
+    "the this that these those there what which who whose when where why how if it he she they we you in on at for from "
+    "and but or so then each every after before find calculate suppose given let is are do does "
+    "el la los las un una qué que cuál cuánto cuántos cuántas cómo si en le les une des quel quelle combien comment "
+    "der die das ein eine wie was wer wo wenn es er sie".split()
+)
 _NUMBER_KIND, _UNIT_KIND, _NAME_KIND, _WORD_KIND = 1, 2, 3, 0
-_PRIME = np.uint64(0x9E3779B97F4A7C15)
+_PRIME = 0x9E3779B97F4A7C15
 
 
 def _hashed(texts: list[str]) -> np.ndarray:
@@ -43,63 +52,75 @@ def _hashed(texts: list[str]) -> np.ndarray:
 
 
 class Templates:
-    """Template words of a slice of texts: ``hashes``, slot ``kinds`` and the words as written."""
+    """The words of a slice of texts, and the ways to read a window of them.
+
+    A reading has the kind of each word inside a window, and the one it has as the
+    window's first word, where nothing is known of the word before.
+    """
 
     def __init__(self, texts: pa.Array):
         words: Words = split_words(texts)
         plain = [w.strip(".,;:!?¡¿\"'()[]{}«»“”‘’…*#&%$|<>-_") for w in words.distinct]
         lower = [p.lower() for p in plain]
-        kind = np.fromiter(
-            (
-                _NUMBER_KIND if p and (_NUMBER.fullmatch(p) or _NUMBER_UNIT.fullmatch(p))
-                else _UNIT_KIND if p in _UNITS
-                else _WORD_KIND
-                for p in lower
-            ),
-            np.int8, len(lower),
-        )
-        capital = np.fromiter((p[:1].isupper() and p[1:].islower() for p in plain), bool, len(plain))
-        ends = np.fromiter((w.rstrip("\"')»”’")[-1:] in ".!?:" for w in words.distinct), bool, len(plain))
-        kept = np.fromiter(map(bool, plain), bool, len(plain))[words.codes]
+        flags = lambda values: np.fromiter(values, bool, len(plain))
+        kept = flags(map(bool, plain))[words.codes]
         before = np.concatenate([[0], np.cumsum(kept)])
-        self.bounds, codes = before[words.bounds], words.codes[kept]
-
-        opens = np.ones(len(codes), bool)  # a capital that opens a sentence shows no name
-        opens[1:] = ends[codes[:-1]]
-        opens[self.bounds[:-1][self.bounds[:-1] < len(codes)]] = True
-        self.kinds = np.where(capital[codes] & ~opens & (kind[codes] == _WORD_KIND), _NAME_KIND, kind[codes])
-        slots = _hashed(["", "<number>", "<unit>", "<name>"])
-        self.hashes = np.where(self.kinds > 0, slots[self.kinds], _hashed(lower)[codes])
-        self.codes, self.lower = codes, lower
-
-    def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
-        """Start and hash of each window inside one text with enough words that are no placeholders."""
+        self.bounds, self.codes, self.lower = before[words.bounds], words.codes[kept], lower
+        codes = self.codes
+
+        number = flags(bool(p and (_NUMBER.fullmatch(p) or _NUMBER_UNIT.fullmatch(p))) for p in lower)[codes]
+        unit = flags(p in _UNITS for p in lower)[codes]
+        capital = flags(p[:1].isupper() and p[1:].islower() for p in plain)[codes] & ~number & ~unit
+        named = capital & ~flags(p in _OPENERS for p in lower)[codes]
+        follows = lambda told: np.concatenate([[False], told[:-1]])[: len(codes)]
+        opens = follows(flags(w.rstrip("\"')»”’")[-1:] in ".!?:" for w in words.distinct)[codes])
+
+        first = np.where(number, _NUMBER_KIND, np.where(unit, _UNIT_KIND, _WORD_KIND)).astype(np.int8)
+        inside = first
+        with_names = lambda kinds, names: np.where(names & (kinds == _WORD_KIND), _NAME_KIND, kinds).astype(np.int8)
+        self.readings = [
+            (inside, first),
+            (with_names(inside, capital & ~opens), first),
+            (with_names(inside, named), with_names(first, named)),
+        ]
+        self.words = _hashed(lower)[codes]
+        self.doc = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+        powers = lambda base: np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(codes), base, np.uint64)]), dtype=np.uint64)
+        self.up, self.down = powers(_PRIME), powers(pow(_PRIME, -1, 1 << 64))
+
+    def windows(self, size: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each reading, start and hash of the windows inside one text that no earlier reading has given."""
         n = len(self.codes) - size + 1
         if n <= 0:
-            return np.empty(0, np.int64), np.empty(0, np.uint64)
-        total = np.zeros(n, np.uint64)
-        for i in range(size):
-            total = total * _PRIME + self.hashes[i : i + n]
-        slots = np.concatenate([[0], np.cumsum(self.kinds > 0)])
-        doc = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
-        good = (doc[:n] == doc[size - 1 :]) & (2 * (slots[size:] - slots[:-size]) <= size)
-        return np.flatnonzero(good), total[good]
-
-    def row(self, start: int) -> int:
-        return int(np.searchsorted(self.bounds, start, "right")) - 1
-
-    def slots(self, start: int, size: int) -> list[str]:
+            return
+        whole = self.doc[:n] == self.doc[size - 1 :]
+        slots = _hashed(["", "<number>", "<unit>", "<name>"])
+        seen: list[np.ndarray] = []
+        for reading, (inside, first) in enumerate(self.readings):
+            value = lambda kinds: np.where(kinds > 0, slots[kinds], self.words)
+            sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value(inside) * self.down[:-1], dtype=np.uint64)])
+            total = (sums[size:] - sums[1 : n + 1]) * self.up[size - 1 : size - 1 + n] + value(first)[:n] * self.up[size - 1]
+            filled = np.concatenate([[0], np.cumsum(inside > 0)])
+            good = whole & (2 * (filled[size:] - filled[1 : n + 1] + (first[:n] > 0)) <= size)
+            for other in seen:
+                good &= total != other
+            seen.append(total)
+            yield reading, np.flatnonzero(good), total[good]
+
+    def slots(self, start: int, size: int, reading: int) -> list[str]:
         """The placeholders' values in a window."""
-        return [self.lower[c] for c, k in zip(self.codes[start : start + size], self.kinds[start : start + size]) if k]
+        inside, first = self.readings[reading]
+        kinds = [first[start], *inside[start + 1 : start + size]]
+        return [self.lower[c] for c, k in zip(self.codes[start : start + size], kinds) if k]
 
 
 _FOUND = "window long, size int, place long, slots array<string>"
 
 
-def _rows(batch, templates: Templates, starts, hashes, size: int, name: str) -> pa.RecordBatch:
-    rows = np.searchsorted(templates.bounds, starts, "right") - 1
+def _rows(batch, templates: Templates, reading: int, starts, hashes, size: int, name: str) -> pa.RecordBatch:
+    rows = templates.doc[starts]
     columns = [batch.column(name).take(pa.array(rows)), pa.array(hashes.view(np.int64)), pa.array(np.full(len(starts), size, np.int32))]
-    columns += [pa.array(starts - templates.bounds[rows]), pa.array([templates.slots(int(s), size) for s in starts], pa.list_(pa.string()))]
+    columns += [pa.array(starts - templates.bounds[rows]), pa.array([templates.slots(int(s), size, reading) for s in starts], pa.list_(pa.string()))]
     return pa.RecordBatch.from_arrays(columns, names=[name, "window", "size", "place", "slots"])
 
 
@@ -111,11 +132,10 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         for batch in slices(batches):
             templates = Templates(texts_of(batch))
             sizes = np.diff(templates.bounds)
-            yield _rows(batch, templates, *templates.windows(WINDOW), WINDOW, "item_id")
-            for size in range(4, WINDOW):  # questions of fewer words than that say too little
-                starts, hashes = templates.windows(size)
-                short = sizes[np.searchsorted(templates.bounds, starts, "right") - 1] == size
-                yield _rows(batch, templates, starts[short], hashes[short], size, "item_id")
+            for size in range(4, WINDOW + 1):  # questions of fewer words say too little
+                for reading, starts, hashes in templates.windows(size):
+                    some = (sizes[templates.doc[starts]] == size) | (size == WINDOW)
+                    yield _rows(batch, templates, reading, starts[some], hashes[some], size, "item_id")
 
     return benchmark.select("item_id", "text").mapInArrow(read, f"item_id {kind}, {_FOUND}")
 
@@ -141,9 +161,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         for batch in slices(batches):
             templates = Templates(texts_of(batch))
             for size, table in known.items():
-                starts, hashes = templates.windows(size)
-                some = table[hashes >> np.uint64(64 - FILTER_BITS)]
-                yield _rows(batch, templates, starts[some], hashes[some], size, "doc_id")
+                for reading, starts, hashes in templates.windows(size):
+                    some = table[hashes >> np.uint64(64 - FILTER_BITS)]
+                    yield _rows(batch, templates, reading, starts[some], hashes[some], size, "doc_id")
 
     ours = docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, {_FOUND}")
     matched = ours.join(
