@@ -1,7 +1,8 @@
 """Documents that hold benchmark questions, also with other numbers or names.
 
 Texts are cut into windows of words without case and punctuation, and each window
-is read as templates in which numbers, units and names are typed placeholders. How a window is read depends on its own words only,
+is read in several ways: as it is, and as templates in which numbers, units and
+names are typed placeholders. How a window is read depends on its own words only,
 never on what stands around it, so a question reads the same wherever it is copied
 to. Hashes of windows are joined to those of the benchmark. Where a template
 matches, the placeholders' values are compared: a question asked anew with other
@@ -23,6 +24,8 @@ from vitrina.session import written
 
 # Words of a window; a shorter question is one window. At least half of a template's words are no placeholders.
 WINDOW = 12
+# Questions of fewer words could be part of any sentence: they count where case and punctuation are the same too.
+FEW_WORDS = 4
 # Buckets of window hashes sent to every task: at most this many, however large the benchmark.
 FILTER_BITS = 22
 
@@ -33,6 +36,8 @@ _UNITS = frozenset(
     "metres meters kilometres kilometers miles inches feet yards grams kilograms pounds ounces litres liters gallons "
     "seconds minutes hours days weeks months years dollars euros cents percent degrees".split()
 )
+# Units that are also common words or letters: only right after a number do they measure something.
+_WORDLIKE_UNITS = frozenset("in a m s g h l v w mi min sec ms".split())
 # Words that often open a sentence with a capital and are no names.
 _OPENERS = frozenset(
     "the this that these those there what which who whose when where why how if it he she they we you in on at for from "
@@ -42,6 +47,7 @@ _OPENERS = frozenset(
 )
 _NUMBER_KIND, _UNIT_KIND, _NAME_KIND, _WORD_KIND = 1, 2, 3, 0
 _PRIME = 0x9E3779B97F4A7C15
+_MARKS = "\"'()[]{}«»“”‘’*#&%$|<>_"
 
 
 def _hashed(texts: list[str]) -> np.ndarray:
@@ -69,21 +75,24 @@ class Templates:
         codes = self.codes
 
         number = flags(bool(p and (_NUMBER.fullmatch(p) or _NUMBER_UNIT.fullmatch(p))) for p in lower)[codes]
-        unit = flags(p in _UNITS for p in lower)[codes]
+        unit, wordlike = flags(p in _UNITS for p in lower)[codes], flags(p in _WORDLIKE_UNITS for p in lower)[codes]
         capital = flags(p[:1].isupper() and p[1:].islower() for p in plain)[codes] & ~number & ~unit
         named = capital & ~flags(p in _OPENERS for p in lower)[codes]
         follows = lambda told: np.concatenate([[False], told[:-1]])[: len(codes)]
         opens = follows(flags(w.rstrip("\"')»”’")[-1:] in ".!?:" for w in words.distinct)[codes])
 
-        first = np.where(number, _NUMBER_KIND, np.where(unit, _UNIT_KIND, _WORD_KIND)).astype(np.int8)
-        inside = first
+        first = np.where(number, _NUMBER_KIND, np.where(unit & ~wordlike, _UNIT_KIND, _WORD_KIND)).astype(np.int8)
+        inside = np.where(unit & wordlike & follows(number), _UNIT_KIND, first).astype(np.int8)
         with_names = lambda kinds, names: np.where(names & (kinds == _WORD_KIND), _NAME_KIND, kinds).astype(np.int8)
+        none = np.zeros(len(codes), np.int8)
         self.readings = [
+            (none, none),
             (inside, first),
             (with_names(inside, capital & ~opens), first),
             (with_names(inside, named), with_names(first, named)),
         ]
         self.words = _hashed(lower)[codes]
+        self.written = _hashed([w.strip(_MARKS) for w in words.distinct])[codes]
         self.doc = np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
         powers = lambda base: np.cumprod(np.concatenate([np.ones(1, np.uint64), np.full(len(codes), base, np.uint64)]), dtype=np.uint64)
         self.up, self.down = powers(_PRIME), powers(pow(_PRIME, -1, 1 << 64))
@@ -96,8 +105,9 @@ class Templates:
         whole = self.doc[:n] == self.doc[size - 1 :]
         slots = _hashed(["", "<number>", "<unit>", "<name>"])
         seen: list[np.ndarray] = []
-        for reading, (inside, first) in enumerate(self.readings):
-            value = lambda kinds: np.where(kinds > 0, slots[kinds], self.words)
+        for reading, (inside, first) in enumerate(self.readings if size >= FEW_WORDS else self.readings[:1]):
+            words = self.words if size >= FEW_WORDS else self.written
+            value = lambda kinds: np.where(kinds > 0, slots[kinds], words)
             sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(value(inside) * self.down[:-1], dtype=np.uint64)])
             total = (sums[size:] - sums[1 : n + 1]) * self.up[size - 1 : size - 1 + n] + value(first)[:n] * self.up[size - 1]
             filled = np.concatenate([[0], np.cumsum(inside > 0)])
@@ -132,7 +142,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
         for batch in slices(batches):
             templates = Templates(texts_of(batch))
             sizes = np.diff(templates.bounds)
-            for size in range(4, WINDOW + 1):  # questions of fewer words say too little
+            for size in range(1, WINDOW + 1):
                 for reading, starts, hashes in templates.windows(size):
                     some = (sizes[templates.doc[starts]] == size) | (size == WINDOW)
                     yield _rows(batch, templates, reading, starts[some], hashes[some], size, "item_id")
