@@ -7,6 +7,7 @@ never on what stands around it, so a question reads the same wherever it is copi
 to. Hashes of windows are joined to those of the benchmark. Where a template
 matches, the placeholders' values are compared: a question asked anew with other
 values maps each old value to one new value, and chance matches of a template don't.
+A window in which one value became two doesn't count; the others of its passage do.
 """
 
 from __future__ import annotations
@@ -153,7 +154,7 @@ def benchmark_windows(benchmark: DataFrame) -> DataFrame:
 def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id, item_id, n_windows, same_values`` for each question found in a document.
 
-    ``same_values`` is false where numbers, units or names were changed throughout. A
+    ``same_values`` is false where numbers, units or names were changed. A
     null text or question matches nothing; repeated rows count together; empty
     tables give no rows.
     """
@@ -182,17 +183,16 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     # Windows of one passage lie at the same distance from those of the question.
     passage = ["doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")]
-    pairs = F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new"))
+    changes = F.array_distinct(F.arrays_zip(F.col("item_slots").alias("old"), F.col("slots").alias("new")))
+    consistent = F.size(F.array_distinct(F.transform(changes, lambda v: v["old"]))) == F.size(changes)
     passages = matched.groupBy(*passage).agg(
-        F.count_distinct("item_place").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set(pairs))).alias("values")
+        F.count_distinct(F.when(consistent, F.col("item_place"))).alias("n_windows"),
+        F.min(F.col("slots") == F.col("item_slots")).alias("same_values"),
     )
-    old = F.transform("values", lambda v: v["old"])
-    consistent = F.size(F.array_distinct(old)) == F.size("values")
-    same = F.forall("values", lambda v: v["old"] == v["new"])
     return (
-        passages.where(consistent)
+        passages.where("n_windows > 0")
         .groupBy("doc_id", "item_id")
-        .agg(F.max("n_windows").alias("n_windows"), F.max(same).alias("same_values"))
+        .agg(F.max("n_windows").alias("n_windows"), F.max("same_values").alias("same_values"))
     )
 
 
