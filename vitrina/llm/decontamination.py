@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vitrina.llm.row_keys import row_key
 from vitrina.llm.words import Words, slices, split_words, texts_of
 from vitrina.session import written
 
@@ -197,6 +198,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, all columns, that hold no benchmark question."""
-    found = written(find_contamination(docs, benchmark).select(F.col("doc_id").alias("found_id")).distinct(), "contaminated")
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("found_id")), "left_anti")
+    """The documents, all columns, that hold no benchmark question, whatever their ids."""
+    keyed = docs.select(row_key(docs).alias("doc_id"), "text")
+    found = written(find_contamination(keyed, benchmark).select(F.col("doc_id").alias("found_key")).distinct(), "contaminated")
+    return docs.join(found, row_key(docs) == F.col("found_key"), "left_anti")

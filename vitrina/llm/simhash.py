@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.graph import forest, smallest_reachable
+from vitrina.llm.row_keys import row_key
 from vitrina.llm.words import slices
 from vitrina.session import written
 
@@ -225,13 +226,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
 def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, distance: int = 4) -> DataFrame:
     """The documents, all columns, with one left of each group of near-duplicates.
 
-    Of rows that repeat the id of the document to keep, one stays.
+    It is the one with the smallest id. Ids may be missing or repeated: rows are told
+    apart by their texts too, and of rows equal in both, one stays.
     """
-    found = near_duplicates(docs, shingle_words, distance)
+    found = near_duplicates(docs.select(row_key(docs).alias("doc_id"), "text"), shingle_words, distance)
     keep = written(
-        found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("doc_id").agg(F.count(F.lit(1)).alias("copies")),
+        found.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("kept_key")).agg(F.count(F.lit(1)).alias("copies")),
         "kept-documents",
     )
-    once = docs.join(keep.where("copies = 1").select(F.col("doc_id").alias("kept_id")), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    again = docs.join(keep.where("copies > 1").select(F.col("doc_id").alias("kept_id")), F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
-    return once.unionByName(again.dropDuplicates(["doc_id"]))
+    kept = lambda which: docs.join(keep.where(which).select("kept_key"), row_key(docs) == F.col("kept_key"), "left_semi")
+    again = kept("copies > 1")
+    return kept("copies = 1").unionByName(again.withColumn("_row_key", row_key(again)).dropDuplicates(["_row_key"]).drop("_row_key"))
