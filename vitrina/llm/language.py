@@ -14,13 +14,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vitrina.llm.words import slices, split_words, texts_of
 
-# The labelled sample: so many documents, and so many characters from each.
-SAMPLE_DOCS, SAMPLE_CHARS = 4_000, 2_000
+# The labelled sample: so many documents, at least so many of each language, and so many characters from each.
+SAMPLE_DOCS, LEAST_DOCS, SAMPLE_CHARS = 4_000, 50, 2_000
 HIDDEN, STEPS, BATCH, RATE = 16, 500, 512, 0.01
 # Word scores that one worker remembers.
 MAX_WORDS = 1_000_000
@@ -166,15 +166,24 @@ def train_network(texts: list[str], labels: list[str], seed: int = 7) -> ByteNet
 
 
 def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_chars: int = SAMPLE_CHARS) -> ByteNetwork:
-    """Train on at most ``sample_docs`` labelled documents, picked by a hash of the id."""
-    labelled = docs.where("lang is not null")
-    share = min(1.0, 1.2 * sample_docs / max(1, labelled.count()))
-    pick = F.xxhash64("doc_id")
-    rows = (  # the filter leaves each task a few rows to sort and send
-        labelled.where((F.pmod(pick, F.lit(1_000_003)) < share * 1_000_003) & F.col("text").isNotNull())
+    """Train on labelled documents of every language, picked by a hash of id and text.
+
+    ``sample_docs`` are dealt evenly over the languages, so that a rare one is learnt
+    from a table of any size; each gives at least ``LEAST_DOCS``, or all it has.
+    """
+    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    counts = labelled.groupBy("lang").count().collect()
+    each = max(LEAST_DOCS, sample_docs // max(1, len(counts)))
+    drawn = each + 10 * each**0.5  # so many are expected below the limit, and practically never fewer than wanted
+    limits = [(r["lang"], int(min(1.0, drawn / r["count"]) * 2**62)) for r in counts]
+    limits = docs.sparkSession.createDataFrame(limits, "sampled_lang string, highest long")
+    pick = F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 2)
+    rows = (  # the limit leaves each task a few rows to sort and send
+        labelled.join(F.broadcast(limits), F.col("lang") == F.col("sampled_lang")).where(pick <= F.col("highest"))
         .select(F.substring("text", 1, sample_chars).alias("text"), "lang", pick.alias("pick"))
-        .orderBy("pick", "text", "lang").limit(sample_docs)
-        .select("text", "lang").collect()
+        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("pick", "text")))
+        .where(F.col("place") <= each)
+        .orderBy("pick", "text", "lang").select("text", "lang").collect()
     )
     return train_network([r["text"] for r in rows], [r["lang"] for r in rows])
 
