@@ -27,7 +27,17 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _LOGIN = re.compile(r"[A-Za-z][A-Za-z0-9+.-]*://[^\s/@:]+:[^\s/@]+@[A-Za-z0-9.-]+")
-_IBAN = re.compile(r"[^A-Za-z0-9]*([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+# A label of up to three words may stand between the cue and the number.
+_IBAN = re.compile(r"[\W_]*+(?:[^\W\d_]{1,20}+[\W_]++){0,3}?([A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30})")
+# Characters of an account number by country.
+_IBAN_SIZES = {
+    word[:2]: int(word[2:])
+    for word in (
+        "AD24 AE23 AL28 AT20 AZ28 BA20 BE16 BG22 BH22 BR29 BY28 CH21 CR22 CY28 CZ24 DE22 DK18 DO28 EE20 EG29 ES24 FI18 FO18 FR27 GB22 GE22 GI23 GL18 GR27 GT28 "
+        "HR21 HU28 IE22 IL23 IQ23 IS26 IT27 JO30 KW30 KZ20 LB28 LC32 LI21 LT20 LU20 LV21 LY25 MC27 MD24 ME22 MK19 MR27 MT31 MU30 NL18 NO15 PK24 PL28 PS29 PT25 QA29 "
+        "RO24 RS22 SA24 SC31 SE24 SI19 SK24 SM27 ST25 SV28 TL23 TN24 TR26 UA29 VA22 VG24 XK20"
+    ).split()
+}
 _NATIONAL = re.compile(r"[^\w]*(?:no|number|núm)?[^\w]*([0-9]{3}-[0-9]{2}-[0-9]{4}|[0-9]{8}[A-Z]|[A-Z]{1,2}[0-9]{6,8})\b", re.IGNORECASE)
 
 _IP_CHARS = re.compile(r"[0-9.]*")
@@ -51,6 +61,18 @@ def valid_iban(text: str) -> bool:
     return int("".join(str(int(c, 36)) for c in code[4:] + code[:4])) % 97 == 1
 
 
+def iban_end(text: str, start: int, end: int) -> int | None:
+    """Where the account number that begins at ``start`` ends, at most at ``end``.
+
+    Its country tells its length. For a country that isn't listed, each end of a word
+    is tried, the longest first.
+    """
+    ends = [i + 1 for i in range(start, end) if text[i] != " "]
+    size = _IBAN_SIZES.get(text[start : start + 2])
+    tried = ends[size - 1 : size] if size else [e for e in reversed(ends[14:]) if not text[e : e + 1].isalnum()]
+    return next((e for e in tried if valid_iban(text[start:e])), None)
+
+
 @lru_cache(maxsize=1)
 def _anchors() -> ahocorasick.Automaton:
     found = ahocorasick.Automaton()
@@ -117,8 +139,8 @@ def find_spans(text: str) -> list[tuple[int, int, str]]:
                 login_end = m.end()
                 spans.append((*m.span(), "url_login"))
         elif cue == "iban":
-            if (m := _IBAN.match(text, last + 1)) and valid_iban(m[1]):
-                spans.append((*m.span(1), "iban"))
+            if (m := _IBAN.match(text, last + 1)) and (end := iban_end(text, *m.span(1))):
+                spans.append((m.start(1), end, "iban"))
         elif m := _NATIONAL.match(text, last + 1):
             spans.append((*m.span(1), "national_id"))
     return sorted(set(spans), key=lambda s: (s[0], KINDS.index(s[2]), s[1]))
