@@ -25,9 +25,13 @@ from vitrina.session import written
 KINDS = ["assign", "access", "hex", "random"]
 ASSIGN = r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 ACCESS, HEX, LONG = r"AKIA[A-Z0-9]{12,}+", r"[0-9a-f]{32,}+", r"[A-Za-z0-9+/_-]{20,}+={0,2}"
+# Strings without a digit are rated by an alphabet in the order of how common letters are in
+# prose, so that long words, names in code and paths fail each of the tests.
 ENCODINGS = {
+    r"^[0-9]+$": "0123456789",
     r"^[0-9a-f]+$": "0123456789abcdef",
     r"^[0-9A-F]+$": "0123456789ABCDEF",
+    r"^[A-Za-z+/_-]+=*$": "-_/eEtTaAoOiInNsSrRhHlLdDcCuUmMfFpPgGwWyYbBvVkKxXjJqQzZ+",
     r"^[A-Z2-7]+=*$": "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567",
     r"^[A-Za-z0-9_-]+=*$": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789-_",
     r"^.*$": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/",
@@ -68,6 +72,7 @@ def randomness(text: Column, alphabet: str) -> Column:
 
     def tests(v: Column) -> Column:
         n = F.size(v).cast("double")
+        gaps = F.greatest(n - 1, F.lit(1.0))
         edges = [0, size // 3, 2 * size // 3, size]
 
         def excess(low: int, high: int) -> Column:
@@ -79,7 +84,7 @@ def randomness(text: Column, alphabet: str) -> Column:
         half, mean, spread = size / 2, (size - 1) / 2, (size * size - 1) / 12
         turns = F.size(F.filter(pairs, lambda p: (p["a"] < half) != (p["b"] < half)))
         products = F.aggregate(pairs, F.lit(0.0), lambda s, p: s + (p["a"] - mean) * (p["b"] - mean))
-        ps = [F.exp(-chi / 2), _two_sided((turns - (n - 1) / 2) / F.sqrt((n - 1) / 4)), _two_sided(products / spread / F.sqrt(n - 1))]
+        ps = [F.exp(-chi / 2), _two_sided((turns - gaps / 2) / F.sqrt(gaps / 4)), _two_sided(products / spread / F.sqrt(gaps))]
         half_x = -reduce(lambda a, b: a + b, [F.log(F.greatest(p, F.lit(1e-12))) for p in ps])
         return F.exp(-half_x) * (1 + half_x + half_x * half_x / 2)  # chi-squared with six degrees of freedom
 
@@ -91,13 +96,12 @@ def _length_class(length: Column) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """Long strings with a digit and a letter, their length class and p-value."""
+    """Long strings, their length class and p-value."""
     def rated(m: Column) -> Column:
         p = reduce(lambda rest, e: F.when(m["match"].rlike(e[0]), randomness(m["match"], e[1])).otherwise(rest), reversed(ENCODINGS.items()), F.lit(0.0))
         return F.struct(m["start"].alias("start"), m["end"].alias("end"), _length_class(m["end"] - m["start"]).alias("size_class"), p.alias("p"))
 
-    mixed = F.filter(_matches(text, LONG), lambda m: m["match"].rlike("[0-9]") & m["match"].rlike("[A-Za-z]"))
-    return F.transform(mixed, rated)
+    return F.transform(_matches(text, LONG), rated)
 
 
 def _of_kind(spans: Column, rank: int) -> Column:
