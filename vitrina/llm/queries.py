@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitrina.llm import decontamination, language, packing, personal_data, quality, records, secret_scan, sharding, simhash
+from vitrina.llm import (
+    decontamination,
+    filter_audit,
+    language,
+    lexical_packing,
+    packing,
+    personal_data,
+    quality,
+    ranked_search,
+    records,
+    secret_scan,
+    sharding,
+    simhash,
+)
 from vitrina.llm.token_counts import count_tokens
 from vitrina.llm.tokens import tokenizer_path
 
@@ -66,3 +79,18 @@ def secret_spans(spark: SparkSession, base: str) -> DataFrame:
 def document_quality(spark: SparkSession, base: str) -> DataFrame:
     """Quality figures of each document and whether it is kept after line cleaning."""
     return quality.rate_documents(documents(spark, base))
+
+
+def related_sequences(spark: SparkSession, base: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 4096 tokens of related documents."""
+    return lexical_packing.pack_related(documents(spark, base), tokenizer_path("word_bpe_49k.json"), 4096)
+
+
+def ranked_documents(spark: SparkSession, base: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return ranked_search.rank_documents(documents(spark, base), spark.read.parquet(f"{base}/benchmark.parquet"), 20)
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What five text filters remove and lose in each language, in every order."""
+    return filter_audit.audit_filters(documents(spark, base), spark.read.parquet(f"{base}/labels.parquet"))
