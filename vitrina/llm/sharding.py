@@ -11,6 +11,7 @@ each of these holds a single text.
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +43,17 @@ def smallest_capacity(sizes: np.ndarray, shards: int) -> int:
     return low
 
 
+def _within(rows: DataFrame, first: np.ndarray, last: np.ndarray) -> DataFrame:
+    """The rows whose ``key`` lies in one of many ranges, which are in order and apart."""
+    def keep(batches):
+        for batch in batches:
+            key = batch.column("key").to_numpy()
+            at = np.searchsorted(first, key, "right") - 1
+            yield batch.filter(pa.array((at >= 0) & (key <= last[at])))
+
+    return rows.select("key", "size").mapInArrow(keep, "key long, size long")
+
+
 def cut_hashes(rows: DataFrame, shards: int) -> list[int]:
     """The last hash of each shard but the last, for rows with ``key`` and ``size``."""
     def sums(some: DataFrame, bits: int) -> np.ndarray:
@@ -69,12 +81,7 @@ def cut_hashes(rows: DataFrame, shards: int) -> list[int]:
         if not near.any():
             return [int(cells[c - 1, 2]) for c in cuts[:-1]]
         bits = min(64, bits + MORE_BITS)
-        inside = F.lit(False)
-        edges = np.flatnonzero(np.diff(np.concatenate([[0], near.view(np.int8), [0]])))
-        for a, b in edges.reshape(-1, 2):
-            inside = inside | F.col("key").between(int(cells[a, 1]), int(cells[b - 1, 2]))
-        spans = np.concatenate([np.arange(a, b) for a, b in edges.reshape(-1, 2)])
-        cells = np.concatenate([np.delete(cells, spans, 0), sums(rows.where(inside), bits)])
+        cells = np.concatenate([cells[~near], sums(_within(rows, cells[near, 1], cells[near, 2]), bits)])
     return []
 
 
