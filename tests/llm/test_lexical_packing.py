@@ -59,7 +59,10 @@ def test_sequences_hold_documents_of_one_subject(spark):
 
 def test_scores_equal_the_formula():
     docs = [np.array(d) for d in ([5, 5, 9], [5, 7, 7, 8], [1, 2], [3, 4, 3], [9, 9, 9, 9, 1])]
-    found = LexicalIndex(docs).scores(np.array([9, 7, 7, 100]))
+    index, seed = LexicalIndex(docs), np.array([9, 7, 7, 100])
+    found = index.scores(seed)
+    index.keep(np.array([True, False, True, True, True]))
+    assert index.scores(seed).tolist() == [s if i != 1 else 0 for i, s in enumerate(found.tolist())]
     mean = np.mean([len(d) for d in docs])
     for doc, score in zip(docs, found):
         want = 0.0

@@ -51,6 +51,14 @@ class LexicalIndex:
         places = np.arange(sizes.sum()) + np.repeat(self.starts[at] - (np.cumsum(sizes) - sizes), sizes)
         return np.bincount(self.docs[places], self.impact[places], self.n)
 
+    def keep(self, wanted: np.ndarray) -> None:
+        """Drop the postings of other documents; the scores of the wanted ones stay as they are."""
+        kept = wanted[self.docs]
+        before = np.concatenate([[0], np.cumsum(kept)])
+        self.sizes = before[self.starts + self.sizes] - before[self.starts]
+        self.starts = before[self.starts]
+        self.docs, self.impact = self.docs[kept], self.impact[kept]
+
 
 class _Packer:
     """Fills windows and holds the pieces of closed ones until they are taken."""
@@ -85,13 +93,16 @@ class _Packer:
     def add(self, doc_ids: list, docs: list[np.ndarray]) -> None:
         """Place every document of a shard."""
         index, unused = LexicalIndex(docs), np.ones(len(docs), bool)
-        first = 0
+        first, indexed = 0, len(docs)
         while first < len(docs):
             if not self.window:
                 unused[first] = False
                 self._place(doc_ids[first], docs[first])
             else:
                 near = np.flatnonzero(unused)
+                if len(near) < 0.8 * indexed:
+                    index.keep(unused)
+                    indexed = len(near)
                 near = near[np.argsort(-index.scores(self.seed)[near], kind="stable")]
                 sequence = self.sequence
                 for doc in near.tolist():
