@@ -118,6 +118,41 @@ def ordered_positions(
     )
 
 
+def exact_quantiles(df: DataFrame, column: str, probs: tuple[float, ...]) -> list[float] | None:
+    """Values at positions ``p * (n - 1)`` of a column in order, interpolated linearly.
+
+    Equal values are counted first. The counts are split into ranges, whose sums (one row
+    each) tell in which range a position lies; only these ranges are then read. No task holds
+    all distinct values. None when the column holds only nulls.
+    """
+    from vitrina.session import written
+
+    values = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
+    counts = values.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
+    ranged = written(counts.repartitionByRange("value").withColumn("range", F.spark_partition_id()), "value-counts")
+    sums = ranged.groupBy("range").agg(F.sum("n").alias("n")).orderBy("range").collect()
+    total = sum(r["n"] for r in sums)
+    if not total:
+        return None
+    wanted: dict[int, tuple[int, int]] = {}  # position: its range, and its place there
+    for position in {int(p * (total - 1) + up) for p in probs for up in (0, 1)}:
+        before = 0
+        for r in sums:
+            if position < before + r["n"]:
+                wanted[position] = r["range"], position - before
+                break
+            before += r["n"]
+    upto = F.sum("n").over(Window.partitionBy("range").orderBy("value"))
+    near = ranged.where(F.col("range").isin(list({r for r, _ in wanted.values()}))).withColumn("upto", upto)
+    found = near.agg(*(F.min(F.when((F.col("range") == r) & (F.col("upto") > place), F.col("value"))).alias(str(at)) for at, (r, place) in wanted.items())).first()
+    out = []
+    for p in probs:
+        position = p * (total - 1)
+        low, share = int(position), position - int(position)
+        out.append(float(found[str(low)]) * (1 - share) + (float(found[str(low + 1)]) * share if share else 0.0))
+    return out
+
+
 # A key's rows are scanned in blocks of 2**BLOCK_BITS consecutive order values.
 BLOCK_BITS = 12
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrina.operators.common import exact_quantiles
+
 log = logging.getLogger(__name__)
 
 # Labels of the five sales-velocity bins, slowest first.
@@ -20,18 +22,14 @@ def velocity_edges(
 ) -> list[float | None]:
     """The four inner quintile edges of ``column``, rounded to six places.
 
-    Exact edges interpolate linearly at position ``p * (n - 1)``; Spark's
-    ``percentile`` keeps one buffer of distinct values, which suits counts.
+    Exact edges interpolate linearly at position ``p * (n - 1)``.
     With ``approx_accuracy`` the edges come from ``percentile_approx``,
     whose rank error is at most ``n / approx_accuracy``.
     """
-    probs = "array(" + ", ".join(str(q) for q in QUINTILES) + ")"
     if approx_accuracy is None:
-        expr = f"percentile({column}, {probs})"
+        edges = exact_quantiles(catalog, column, QUINTILES)
     else:
-        expr = f"percentile_approx({column}, {probs}, {int(approx_accuracy)})"
-    row = catalog.agg(F.expr(expr).alias("edges")).first()
-    edges = row["edges"]
+        edges = catalog.agg(F.percentile_approx(column, list(QUINTILES), approx_accuracy)).first()[0]
     if edges is None:
         return [None] * len(QUINTILES)
     return [None if e is None else round(float(e), 6) for e in edges]

@@ -294,30 +294,36 @@ def assign_cells(vectors: DataFrame, centroids: np.ndarray) -> DataFrame:
     return vectors.mapInPandas(assign, schema=schema)
 
 
-def train_centroids(vectors: DataFrame, cells: int, seed: int = 42, max_iter: int = 20) -> np.ndarray:
+def train_centroids(
+    vectors: DataFrame, cells: int, seed: int = 42, max_iter: int = 20, text_width: int | None = None
+) -> np.ndarray:
     """Unit centroids of the vectors by k-means on angles (``cells x width``).
 
-    Items go to the centroid with the largest inner product, which for centroids of
-    one length is the one at the smallest angle; so no trained cell ends up empty.
+    With ``text_width`` only that many leading entries count and centroids are zero in the
+    others. Search requests have no figures, only text, so cells formed by text are the
+    ones that requests can tell apart. Vectors of zeros take no part in the training.
     """
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
-    data = vectors.select(array_to_vector("vector").alias("features"))
+    width = vectors.select(F.max(F.size("vector"))).first()[0]
+    used = F.slice("vector", 1, text_width or width)
+    data = vectors.where(F.exists(used, lambda x: x != 0)).select(array_to_vector(used).alias("features"))
     model = KMeans(k=cells, seed=seed, maxIter=max_iter, featuresCol="features", distanceMeasure="cosine").fit(data)
     centres = np.array(model.clusterCenters())
-    return (centres / np.linalg.norm(centres, axis=1, keepdims=True)).astype(np.float32)
+    centres /= np.linalg.norm(centres, axis=1, keepdims=True)
+    return np.pad(centres, ((0, 0), (0, width - centres.shape[1]))).astype(np.float32)
 
 
 def build_ivf(
-    vectors: DataFrame, cells: int, seed: int = 42
+    vectors: DataFrame, cells: int, seed: int = 42, text_width: int | None = None
 ) -> tuple[DataFrame, np.ndarray]:
     """Train cells and assign every vector; cells that win no vector are dropped.
 
     Dropping a centroid that no vector prefers changes no assignment, so
     afterwards every cell has at least one item and ids are ``0..cells'-1``.
     """
-    centroids = train_centroids(vectors, cells, seed)
+    centroids = train_centroids(vectors, cells, seed, text_width=text_width)
     assigned = assign_cells(vectors, centroids)
     used = sorted(r["cell_id"] for r in assigned.select("cell_id").distinct().collect())
     kept = centroids[used]

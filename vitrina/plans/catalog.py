@@ -45,7 +45,7 @@ def title_case_columns(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-VALIDATED_COLUMNS = [f.name for f in C.CATALOG_EXPORT_SCHEMA.fields if f.name != "exported_at"]
+VALIDATED_COLUMNS = C.CATALOG_EXPORT_SCHEMA.fieldNames()
 
 
 def validated_catalog(spark: SparkSession, base: str) -> DataFrame:
@@ -307,7 +307,7 @@ def run_index_build(
     stored = spark.read.parquet(raw_path)
     n = stored.count()
     if n >= EXACT_LIMIT:
-        assigned, centroids = S.build_ivf(stored, S.ivf_cells(n, max_cells), seed)
+        assigned, centroids = S.build_ivf(stored, S.ivf_cells(n, max_cells), seed, FE.TEXT_WIDTH)
         kind = "ivf"
     else:
         assigned = stored.withColumn("cell_id", F.lit(None).cast("int"))
@@ -416,7 +416,7 @@ def ivf_build(spark: SparkSession, base: str, max_cells: int = 50, seed: int = 4
     n = stored.count()
     if n < EXACT_LIMIT:
         return stored.select("item_id", "product_id", F.lit(None).cast("int").alias("cell_id")).limit(0)
-    assigned, centroids = S.build_ivf(stored, S.ivf_cells(n, max_cells), seed)
+    assigned, centroids = S.build_ivf(stored, S.ivf_cells(n, max_cells), seed, FE.TEXT_WIDTH)
     VS.write_store(spark, folder, assigned, centroids)
     return VS.read_vectors(spark, folder).select("item_id", "product_id", "cell_id")
 

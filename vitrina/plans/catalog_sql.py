@@ -26,7 +26,7 @@ _CLEAN = f"""WITH firsts AS (
   SELECT row_no, product_id, product_code, {_title('name')} AS name,
          {_title('category')} AS category, {_title('subcategory')} AS subcategory, color, size,
          list_price, standard_cost, margin_pct, stock, units_sold, order_count, priority_score,
-         sales_class, margin_class
+         sales_class, margin_class, exported_at
   FROM complete WHERE list_price > 0
 )
 """

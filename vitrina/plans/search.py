@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from vitrina.functions.text import shortest_decimal
 from vitrina.operators import search as S
+from vitrina.operators.features import TEXT_WIDTH
 from vitrina.plans.catalog import EXACT_LIMIT, stored_index
 from vitrina.session import run_folder
 from vitrina.sources import vector_store as VS
@@ -50,7 +51,7 @@ def ivf_index(spark: SparkSession, base: str, max_cells: int = 50, seed: int = 4
         folder = run_folder(spark, "ivf-index")
         vectors = index.vectors.drop("cell_id")
         n = vectors.count()
-        assigned, centroids = S.build_ivf(vectors, max(1, S.ivf_cells(n, max_cells)), seed)
+        assigned, centroids = S.build_ivf(vectors, max(1, S.ivf_cells(n, max_cells)), seed, TEXT_WIDTH)
         VS.write_store(spark, folder, assigned, centroids)
         index.serving.write.parquet(f"{folder}/serving")
         _IVF[key] = folder
