@@ -244,9 +244,12 @@ def run_index_build(
     narrow_money: bool = False,
     max_cells: int = 50,
     seed: int = 42,
+    rows: DataFrame | None = None,
 ) -> dict:
     """The preparation job; every output lands under ``out_dir``.
 
+    ``rows`` is the catalogue export, by default the ``catalog_rows`` table.
+
     Writes ``snapshot`` (cleaned, typed catalogue with features),
     ``manifest`` (JSON), ``moments``, ``rejected``, ``vectors`` (partitioned
     by cell), ``centroids``, ``serving`` and ``id_map`` (JSON). Returns the
@@ -255,7 +258,7 @@ def run_index_build(
     processed_at = processed_at or dt.datetime.now(dt.timezone.utc)
     if processed_at.tzinfo is None:
         processed_at = processed_at.replace(tzinfo=dt.timezone.utc)
-    rows = catalog_rows(spark, base)
+    rows = catalog_rows(spark, base) if rows is None else rows
     seen, kept = Observation("rows_in"), Observation("rows_out")
     cleaned = C.validated_catalog(rows.observe(seen, F.count(F.lit(1)).alias("n"))).observe(
         kept, F.count(F.lit(1)).alias("n")

@@ -76,6 +76,12 @@ def delete_folder(spark: SparkSession, path: str) -> None:
     store.delete(target, True)
 
 
+def claim_file(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fails when it exists, so only one of several writers succeeds."""
+    store, target = _located(spark, path)
+    store.create(target, False).close()
+
+
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once as Parquet under the shared folder and read it back.
 
