@@ -1,10 +1,10 @@
 """Text encoding of product descriptions into unit vectors, batch by batch.
 
 The encoder is pluggable: any callable that maps a list of texts to an
-``n x width`` float array. The default hashes word unigrams and bigrams into
-``width`` signed buckets and L2-normalises, a deterministic lexical encoder
-that needs no model files; a sentence encoder can be passed instead and is
-loaded once per Python worker.
+``n x width`` float array, built once per Python worker. ``learn_encoder`` fits
+one to a table of texts and needs no model files: terms that occur in like
+texts get like vectors. ``hashing_encoder`` needs no fitting and only
+sees which words texts share.
 """
 
 from __future__ import annotations
@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrina.session import written
+
 TEXT_WIDTH = 384
 BATCH = 32
 
@@ -41,19 +43,81 @@ def hashing_encoder(width: int = TEXT_WIDTH) -> Callable:
     return encode
 
 
+# Buckets that terms are hashed into before the learned encoder's projection.
+TERM_BUCKETS = 2048
+
+
+def _terms(text: str) -> Iterator[str]:
+    """Words and their runs of four letters, so that inflected and misspelt words still meet."""
+    for word in _WORD.findall((text or "").lower()):
+        yield word
+        padded = f" {word} "
+        yield from (padded[i : i + 4] for i in range(len(padded) - 3))
+
+
+def _term_counts(texts: list[str]) -> np.ndarray:
+    import xxhash
+
+    counts = np.zeros((len(texts), TERM_BUCKETS), np.float32)
+    for row, text in zip(counts, texts):
+        for term in _terms(text):
+            row[xxhash.xxh64_intdigest(term) % TERM_BUCKETS] += 1
+    return counts
+
+
+class LearnedEncoder:
+    """Weighs a text's terms, projects them and scales the result to length 1 (0 without known terms)."""
+
+    def __init__(self, projection: np.ndarray):
+        self.projection = projection
+
+    def __call__(self, texts: list[str]) -> np.ndarray:
+        found = _term_counts(texts) @ self.projection
+        sizes = np.linalg.norm(found, axis=1, keepdims=True)
+        return np.divide(found, sizes, out=np.zeros_like(found), where=sizes > 1e-6)
+
+
+def learn_encoder(texts: DataFrame, column: str = "description", width: int = TEXT_WIDTH) -> LearnedEncoder:
+    """Latent semantic analysis: the truncated singular vectors of the texts' weighted terms.
+
+    Rare terms weigh more. Spark adds up the products of terms over all texts; the driver
+    sees that one table, whose size is fixed by ``TERM_BUCKETS``.
+    """
+    from pyspark.ml.feature import IDF
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.mllib.linalg.distributed import RowMatrix
+    from pyspark.mllib.util import MLUtils
+
+    counted = texts.select(array_to_vector(encode_column(F.col(column), lambda: _term_counts, width=TERM_BUCKETS).cast("array<double>")).alias("terms"))
+    counted = written(counted, "text-terms")
+    weigh = IDF(inputCol="terms", outputCol="weighted").fit(counted)
+    weighted = MLUtils.convertVectorColumnsFromML(weigh.transform(counted).select("weighted"), "weighted")
+    products = RowMatrix(weighted).computeGramianMatrix().toArray()
+    _, directions = np.linalg.eigh(products)  # ascending
+    return LearnedEncoder((weigh.idf.toArray()[:, None] * directions[:, ::-1][:, :width]).astype(np.float32))
+
+
 def encode_column(
-    text: Column, encoder_factory: Callable[[], Callable] = hashing_encoder, batch: int = BATCH
+    text: Column,
+    encoder_factory: Callable[[], Callable] = hashing_encoder,
+    batch: int = BATCH,
+    width: int | None = None,
 ) -> Column:
-    """``array<float>`` embedding of ``text``; the encoder is built once per worker."""
+    """``array<float>`` embedding of ``text``; the encoder is built once per worker.
+
+    The job fails when a vector isn't ``width`` wide, by default as wide as that of an empty text.
+    """
+    width = encoder_factory()([""]).shape[1] if width is None else width
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = encoder_factory()
         for series in batches:
             texts = series.fillna("").tolist()
-            parts = [encode(texts[i : i + batch]) for i in range(0, len(texts), batch)]
-            matrix = np.vstack(parts) if parts else np.zeros((0, 0), dtype=np.float32)
-            yield pd.Series([row.astype(np.float32) for row in matrix])
+            rows = [np.asarray(row, np.float32) for i in range(0, len(texts), batch) for row in encode(texts[i : i + batch])]
+            if any(len(row) != width for row in rows):
+                raise ValueError(f"the encoder's vectors are not all {width} wide")
+            yield pd.Series(rows, dtype=object)
 
     return embed(text)
 

@@ -3,8 +3,7 @@
 Scoring never materialises all (query, item) pairs. Items are split into
 blocks of bounded size within each index cell, queries into blocks of
 bounded size, and each (cell, item block, query block) group is scored as one
-matrix product in a pandas cogroup, which emits only each query's best
-candidates. The final top-k per query is then a window over at most
+pandas cogroup, which keeps and emits only each query's best candidates. The final top-k per query is then a window over at most
 ``item blocks x k`` candidates.
 """
 
@@ -21,8 +20,10 @@ from vitrina.operators.common import bounded_broadcast
 from vitrina.session import materialize
 
 DEFAULT_K = 5
-ITEM_BLOCK = 2048
-QUERY_BLOCK = 1024
+# Items and queries that meet in one task (about 50 MB of vectors each), so a vector is copied once
+# for so many of the other side. They are scored in smaller steps.
+ITEM_BLOCK = QUERY_BLOCK = 32_768
+ITEM_STEP, QUERY_STEP = 2048, 512
 SCORE_PLACES = 6
 
 CANDIDATE_SCHEMA = "query_id long, k int, cell_id int, item_id long, score double"
@@ -59,40 +60,38 @@ def _round_half_away(x: np.ndarray, places: int) -> np.ndarray:
 
 
 def _score_block(metric: str, places: int):
-    ascending = metric == "l2"
+    """Best items per query of one block, kept while going through its items in small steps."""
+    sign = 1.0 if metric == "l2" else -1.0
 
-    def score(items: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
-        if items.empty or queries.empty:
-            return pd.DataFrame({"query_id": [], "k": [], "cell_id": [], "item_id": [], "score": []}).astype(
-                {"query_id": "int64", "k": "int32", "cell_id": "int32", "item_id": "int64", "score": "float64"}
-            )
-        items = items.sort_values("item_id", kind="stable")
-        x = np.stack(items["vector"].to_numpy()).astype(np.float64)
-        q = np.stack(queries["vector"].to_numpy()).astype(np.float64)
+    def raw_scores(q: np.ndarray, x: np.ndarray) -> np.ndarray:
         dots = q @ x.T
-        if ascending:
-            raw = (q * q).sum(axis=1)[:, None] + (x * x).sum(axis=1)[None, :] - 2.0 * dots
-            raw = np.maximum(raw, 0.0)
-        else:
-            raw = dots
-        scores = _round_half_away(raw, places)
-        order = np.argsort(scores if ascending else -scores, axis=1, kind="stable")
-        ks = np.minimum(queries["k"].to_numpy().astype(np.int64), x.shape[0])
-        kmax = int(ks.max()) if len(ks) else 0
-        top = order[:, :kmax]
-        keep = np.arange(kmax)[None, :] < ks[:, None]
-        rows, cols = np.nonzero(keep)
-        picked = top[rows, cols]
-        item_ids = items["item_id"].to_numpy()
-        return pd.DataFrame(
-            {
-                "query_id": queries["query_id"].to_numpy()[rows],
-                "k": queries["k"].to_numpy().astype(np.int32)[rows],
-                "cell_id": np.full(len(rows), items["cell_id"].iloc[0], np.int32),
-                "item_id": item_ids[picked],
-                "score": scores[rows, picked],
-            }
-        )
+        if metric != "l2":
+            return dots
+        return np.maximum((q * q).sum(axis=1)[:, None] + (x * x).sum(axis=1)[None, :] - 2.0 * dots, 0.0)
+
+    def score(items: pd.DataFrame, queries: pd.DataFrame) -> pd.DataFrame:
+        parts = []
+        if len(items) and len(queries):
+            items, queries = items.sort_values("item_id", kind="stable"), queries.sort_values("k", kind="stable")
+            item_ids, x = items["item_id"].to_numpy(), np.stack(items["vector"].to_numpy())
+            for start in range(0, len(queries), QUERY_STEP):
+                some = queries.iloc[start : start + QUERY_STEP]
+                q = np.stack(some["vector"].to_numpy()).astype(np.float64)
+                ks = np.minimum(some["k"].to_numpy().astype(np.int64), len(x))
+                best, ids = np.empty((len(q), 0)), np.empty((len(q), 0), np.int64)
+                for at in range(0, len(x), ITEM_STEP):
+                    found = _round_half_away(raw_scores(q, x[at : at + ITEM_STEP].astype(np.float64)), places)
+                    best = np.hstack([best, found])
+                    ids = np.hstack([ids, np.broadcast_to(item_ids[at : at + ITEM_STEP], found.shape)])
+                    # Items come in order of id, so a stable sort leaves ties in that order.
+                    order = np.argsort(sign * best, axis=1, kind="stable")[:, : int(ks.max())]
+                    best, ids = np.take_along_axis(best, order, 1), np.take_along_axis(ids, order, 1)
+                rows, cols = np.nonzero(np.arange(best.shape[1])[None, :] < ks[:, None])
+                parts.append((some["query_id"].to_numpy()[rows], some["k"].to_numpy()[rows], ids[rows, cols], best[rows, cols]))
+        query_id, k, item_id, scores = (np.concatenate(c) for c in zip(*parts)) if parts else [np.empty(0)] * 4
+        cell = items["cell_id"].iloc[0] if len(items) else 0
+        found = pd.DataFrame({"query_id": query_id, "k": k, "cell_id": cell, "item_id": item_id, "score": scores})
+        return found.astype({"query_id": "int64", "k": "int32", "cell_id": "int32", "item_id": "int64", "score": "float64"})
 
     return score
 
