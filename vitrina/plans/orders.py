@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.operators import migration as G
 from vitrina.operators import orders as O
 from vitrina.operators.common import ordered_positions
+from vitrina.session import run_folder, written
 from vitrina.sources.tables import read_table
 
 
@@ -68,3 +70,21 @@ def order_lookup_of(spark: SparkSession, base: str, requested: DataFrame) -> Dat
 
 def latest_order(spark: SparkSession, base: str) -> DataFrame:
     return O.latest_order(stored(spark, base))
+
+
+def run_order_migration(records: DataFrame, out_dir: str) -> DataFrame:
+    """Write typed ``orders`` and ``lines`` and the ``quarantine`` under ``out_dir``; returns the checked records."""
+    checked = written(G.checked_records(G.numbered_records(records)), "checked-records")
+    G.typed_orders(checked).write.parquet(f"{out_dir}/orders")
+    G.typed_lines(checked).write.parquet(f"{out_dir}/lines")
+    G.quarantined(checked).write.parquet(f"{out_dir}/quarantine")
+    return checked
+
+
+def order_migration(spark: SparkSession, base: str) -> DataFrame:
+    """Migrate all stored order records and report what became of each."""
+    checked = run_order_migration(read_table(spark, base, "order_records"), run_folder(spark, "order-migration"))
+    return checked.select(
+        "order_id", "record_no", "new_id", F.col("load_status").alias("status"), "line_count",
+        F.col("typed_total").alias("total_amount"), F.col("typed_created_at").alias("created_at"),
+    )

@@ -133,6 +133,35 @@ def order_flatten(spark: SparkSession, base: str) -> DataFrame:
     return SS.flatten_orders(replay(spark, base)["orders"])
 
 
+def funnel(serving: DataFrame, actions: DataFrame, hits: DataFrame, cart: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per published product: times shown, added, refused for lack of stock, and ordered.
+
+    The hits of each distinct search are counted once, weighted by how often it was made.
+    """
+    searches = actions.where((F.col("kind") == "search_products") & (F.col("top_k") > 0))
+    made = searches.groupBy(SS.request_key("query_id", "top_k").alias("req")).agg(F.count(F.lit(1)).alias("times"))
+    shown = hits.select("req", "item_id").join(made, "req").groupBy("item_id").agg(F.sum("times").alias("shown"))
+    carted = cart.groupBy("item_id").agg(
+        F.count_if(F.col("outcome").isin("success", "updated")).alias("added"), F.count_if(F.col("outcome") == "insufficient_stock").alias("refused")
+    )
+    lines = orders.select(F.explode("items").alias("line")).select("line.*")
+    ordered = lines.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum("quantity").cast("long").alias("units"), F.sum("subtotal").cast("double").alias("revenue")
+    )
+    joined = serving.select("item_id", "product_id")
+    for side in (shown, carted, ordered):
+        joined = joined.join(side, "item_id", "left")
+    return joined.fillna(0)
+
+
+def product_funnel(spark: SparkSession, base: str) -> DataFrame:
+    """How often each published product was seen, put in the cart, refused and ordered."""
+    actions = materialize(SS.with_epochs(decoded_actions(spark, base)))
+    hits = materialize(session_hits(spark, base, actions))
+    result = SS.replay(actions, hits)
+    return funnel(load_index(spark, base).serving, actions, hits, result["cart"], result["orders"])
+
+
 def write_orders(orders: DataFrame, path: str) -> None:
     """Store orders partitioned by order date, one row per order_id, the newest write kept.
 
