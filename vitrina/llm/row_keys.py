@@ -6,6 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def free_name(docs: DataFrame) -> str:
+    """A name that no column of ``docs`` has, whatever its case."""
+    return "_" * (1 + max(map(len, docs.columns)))
+
+
 def row_key(docs: DataFrame) -> Column:
     """A key from id and text: only rows that agree in both share it.
 

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vitrina.llm.graph import forest, smallest_reachable
-from vitrina.llm.row_keys import row_key
+from vitrina.llm.row_keys import free_name, row_key
 from vitrina.llm.words import slices
 from vitrina.session import written
 
@@ -35,7 +35,7 @@ BITS, SEED = 64, 42
 BLOCK_ROWS = 16_384
 # Bits of a part under the (15, 11) Hamming code, whose covering radius is 1; the others are kept.
 CODE_BITS = 15
-_PAIRS_AT_ONCE = 1 << 22
+_PAIRS_AT_ONCE = 1 << 19
 
 
 def _shingle_hashes(text: str, size: int) -> np.ndarray:
@@ -234,6 +234,10 @@ def keep_one_of_each(docs: DataFrame, shingle_words: int = 4, distance: int = 4)
         found.where(F.col("doc_id") == F.col("component_id")).groupBy(F.col("doc_id").alias("kept_key")).agg(F.count(F.lit(1)).alias("copies")),
         "kept-documents",
     )
-    kept = lambda which: docs.join(keep.where(which).select("kept_key"), row_key(docs) == F.col("kept_key"), "left_semi")
-    again = kept("copies > 1")
-    return kept("copies = 1").unionByName(again.withColumn("_row_key", row_key(again)).dropDuplicates(["_row_key"]).drop("_row_key"))
+
+    def kept(which: str) -> DataFrame:
+        keys = keep.where(which).select("kept_key")
+        return docs.join(keys, row_key(docs) == keys["kept_key"], "left_semi")
+
+    again, name = kept("copies > 1"), free_name(docs)
+    return kept("copies = 1").unionByName(again.withColumn(name, row_key(again)).dropDuplicates([name]).drop(name))
