@@ -170,8 +170,9 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
 
     ``n_chars``, where there is such a column, follows the text. A null text stays null.
     """
-    marked = scanned(docs)
-    spans = _all_spans(rejection_limits(marked.select("_long")))
+    others = F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("others")  # out of the way of the columns below
+    marked = written(scanned(docs.select(others, "text")), "scanned")
+    spans = _all_spans(rejection_limits(marked))
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def cut(done: Column, s: Column) -> Column:
@@ -181,6 +182,7 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     rest = lambda done: F.concat(done["out"], F.substring("text", done["at"] + 1, F.length("text")))
     text = F.when(F.size("_spans") > 0, F.aggregate("_spans", start, cut, rest)).otherwise(F.col("text"))
     clean = marked.withColumn("_spans", spans).withColumn("text", text)
-    if "n_chars" in docs.columns:
-        clean = clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return clean.select(docs.columns)
+    own = {c: F.col("text") if c == "text" else F.col("others").getField(c) for c in docs.columns}
+    if "n_chars" in own:
+        own["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return clean.select(*(column.alias(c) for c, column in own.items()))
