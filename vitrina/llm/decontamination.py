@@ -201,4 +201,4 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents, all columns, that hold no benchmark question, whatever their ids."""
     keyed = docs.select(row_key(docs).alias("doc_id"), "text")
     found = written(find_contamination(keyed, benchmark).select(F.col("doc_id").alias("found_key")).distinct(), "contaminated")
-    return docs.join(found, row_key(docs) == F.col("found_key"), "left_anti")
+    return docs.join(found, row_key(docs) == found["found_key"], "left_anti")

@@ -9,7 +9,6 @@ backpropagation through time on a bounded sample of labelled texts.
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 
 import numpy as np
@@ -26,16 +25,13 @@ HIDDEN, STEPS, BATCH, RATE = 16, 500, 512, 0.01
 MAX_WORDS = 1_000_000
 UNKNOWN = "und"
 
-_LETTERS = re.compile(r"[^\W\d_]+")
-
-
 def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 0.5 * (np.tanh(0.5 * x) + 1)
 
 
 def letters_of(word: str) -> str:
     """A word's letters in lower case."""
-    return (word if word.isalpha() else "".join(_LETTERS.findall(word))).lower()
+    return (word if word.isalpha() else "".join(filter(str.isalpha, word))).lower()
 
 
 def _padded(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -138,7 +134,11 @@ class ByteNetwork:
 
 
 def train_network(texts: list[str], labels: list[str], seed: int = 7) -> ByteNetwork:
-    """Fit the network to words of labelled texts with Adam."""
+    """Fit the network to words of labelled texts with Adam.
+
+    A word counts by its letters, of which it learns the first 64 bytes; texts to
+    be told apart are later read whole.
+    """
     languages = sorted(set(labels))
     words, langs = [], []
     for text, label in zip(texts, labels):
@@ -171,7 +171,7 @@ def learn_languages(docs: DataFrame, sample_docs: int = SAMPLE_DOCS, sample_char
     ``sample_docs`` are dealt evenly over the languages, so that a rare one is learnt
     from a table of any size; each gives at least ``LEAST_DOCS``, or all it has.
     """
-    labelled = docs.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    labelled = docs.select("doc_id", "text", "lang").where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     counts = labelled.groupBy("lang").count().collect()
     each = max(LEAST_DOCS, sample_docs // max(1, len(counts)))
     drawn = each + 10 * each**0.5  # so many are expected below the limit, and practically never fewer than wanted
