@@ -65,6 +65,21 @@ def _term_counts(texts: list[str]) -> np.ndarray:
     return counts
 
 
+def scaled_to_one(vectors: np.ndarray, least: float = 0.0) -> np.ndarray:
+    """The rows at length 1; rows no longer than ``least`` become zeros."""
+    sizes = np.linalg.norm(vectors, axis=1, keepdims=True)
+    return np.divide(vectors, sizes, out=np.zeros_like(vectors), where=sizes > least)
+
+
+def unit_vectors(encoder_factory: Callable[[], Callable]) -> Callable[[], Callable]:
+    """The same encoder with its vectors scaled to length 1."""
+    def factory() -> Callable:
+        encode = encoder_factory()
+        return lambda texts: scaled_to_one(np.asarray(encode(texts), np.float64))
+
+    return factory
+
+
 class LearnedEncoder:
     """Weighs a text's terms, projects them and scales the result to length 1 (0 without known terms)."""
 
@@ -72,9 +87,7 @@ class LearnedEncoder:
         self.projection = projection
 
     def __call__(self, texts: list[str]) -> np.ndarray:
-        found = _term_counts(texts) @ self.projection
-        sizes = np.linalg.norm(found, axis=1, keepdims=True)
-        return np.divide(found, sizes, out=np.zeros_like(found), where=sizes > 1e-6)
+        return scaled_to_one(_term_counts(texts) @ self.projection, 1e-6)
 
 
 def learn_encoder(texts: DataFrame, column: str = "description", width: int = TEXT_WIDTH) -> LearnedEncoder:

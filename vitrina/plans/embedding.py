@@ -30,15 +30,11 @@ def search_by_text(items: DataFrame, requests: DataFrame, encoder_factory: Calla
     ``items`` carry ``item_id``, ``requests`` one ``top_k`` (null: 5) per ``query_id``. Each distinct wording is
     encoded and searched once, as deep as any of its requests goes. Texts without a vector score 0.
     """
-    def unit(df: DataFrame, text: str) -> DataFrame:
-        encoded = E.with_embedding(df, text, "raw", encoder_factory=encoder_factory)
-        size = F.sqrt(F.aggregate("raw", F.lit(0.0), lambda s, x: s + x.cast("double") * x))
-        return encoded.withColumn("vector", F.when(size > 0, F.transform("raw", lambda x: x / size)).otherwise(F.col("raw").cast("array<double>")).cast("array<float>")).drop("raw")
-
+    unit = E.unit_vectors(encoder_factory)
     wanted = requests.select("query_id", "query", S.requested_k(F.col("top_k")).alias("k")).where(F.col("k") > 0)
     texts = wanted.groupBy("query").agg(F.min("query_id").alias("text_id"), F.max("k").alias("k"))
-    encoded = written(unit(texts, "query"), "encoded-queries")
-    vectors = written(unit(items.select("item_id", "description"), "description"), "encoded-items")
+    encoded = written(E.with_embedding(texts, "query", "vector", encoder_factory=unit), "encoded-queries")
+    vectors = written(E.with_embedding(items.select("item_id", "description"), "description", "vector", encoder_factory=unit), "encoded-items")
     hits = S.exact_topk(vectors, encoded.select(F.col("text_id").alias("query_id"), "k", "vector"))
     found = hits.withColumnRenamed("query_id", "text_id")
     return (
