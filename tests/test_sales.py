@@ -14,7 +14,7 @@ from vitrina.operators import sales as S
 from vitrina.plans import sales, sales_sql
 
 
-@pytest.mark.parametrize("name", ["bought_together", "monthly_sales"])
+@pytest.mark.parametrize("name", ["bought_together", "monthly_sales", "customer_offers", "stock_allocation"])
 def test_matches_reference_sql(spark, base, duck, name):
     assert_same_rows(getattr(sales, name)(spark, base), duck, getattr(sales_sql, f"{name.upper()}_SQL"))
 
@@ -37,6 +37,15 @@ def test_large_orders_are_dealt_out_and_ties_go_to_the_lower_id(spark):
     assert {tuple(r) for r in found} == want
 
 
+def test_stock_goes_to_the_earliest_lines(spark):
+    day = lambda d: dt.datetime(2014, 5, d)
+    lines = [(1, 10, 7, 4, day(2)), (2, 11, 7, 4, day(1)), (3, 12, 7, 4, day(3)), (4, 12, 8, 0, day(3)), (5, 13, 8, -2, day(3)), (6, 14, 9, 1, day(1)), (7, 14, 8, 3, day(9))]
+    lines = spark.createDataFrame(lines, "detail_id long, order_id long, product_id long, quantity int, order_date timestamp_ntz")
+    stock = spark.createDataFrame([(7, 6), (8, 3), (9, -5)], "product_id long, stock_total long")
+    found = {r["detail_id"]: tuple(r)[4:] for r in S.stock_allocation(lines, stock).collect()}
+    assert found == {1: (2, 2, False), 2: (4, 0, True), 3: (0, 4, False), 4: (0, 0, False), 5: (0, 0, True), 6: (0, 1, False), 7: (3, 0, False)}
+
+
 def _lines(rows):
     return [(i, p, q, Decimal(t), dt.datetime(y, m, 5)) for i, p, q, t, y, m in rows]
 

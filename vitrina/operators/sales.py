@@ -9,6 +9,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vitrina.operators.common import ordered_positions, running_aggregates
 from vitrina.session import date_lit, written
 
 # Products of one order that a task pairs with the order's others.
@@ -17,7 +18,12 @@ NO_CATEGORY, ALL_CATEGORIES = "Sin_Categoria", "Total"
 
 
 def bought_together(lines: DataFrame, k: int = 5, order_block: int = ORDER_BLOCK) -> DataFrame:
-    """The ``k`` products that most typically share an order with each product.
+    """The ``k`` products that most typically share an order with each product."""
+    return companions(lines, k, order_block).drop("either")
+
+
+def companions(lines: DataFrame, k: int, order_block: int = ORDER_BLOCK) -> DataFrame:
+    """``product_id, rank, companion_id, together, either, similarity`` for the ``k`` closest companions.
 
     Similarity is the share of orders with both among the orders with either. Pairs are
     formed within orders and counted before they are shuffled. An order with more than
@@ -40,20 +46,59 @@ def bought_together(lines: DataFrame, k: int = 5, order_block: int = ORDER_BLOCK
     rated = (
         pairs.join(orders, "product_id")
         .join(orders.toDF("companion_id", "companion_orders"), "companion_id")
-        .withColumn("similarity", F.col("together") / (F.col("orders") + F.col("companion_orders") - F.col("together")))
+        .withColumn("either", F.col("orders") + F.col("companion_orders") - F.col("together"))
+        .withColumn("similarity", F.col("together") / F.col("either"))
     )
     sides = F.array(
         F.struct(F.col("product_id").alias("a"), F.col("companion_id").alias("b")),
         F.struct(F.col("companion_id").alias("a"), F.col("product_id").alias("b")),
     )
-    both = rated.select(F.explode(sides).alias("s"), "together", "similarity")
+    both = rated.select(F.explode(sides).alias("s"), "together", "either", "similarity")
     best = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "companion_id")
     return (
-        both.select(F.col("s.a").alias("product_id"), F.col("s.b").alias("companion_id"), "together", "similarity")
+        both.select(F.col("s.a").alias("product_id"), F.col("s.b").alias("companion_id"), "together", "either", "similarity")
         .withColumn("rank", F.row_number().over(best))
         .where(F.col("rank") <= k)
-        .select("product_id", "rank", "companion_id", "together", "similarity")
+        .select("product_id", "rank", "companion_id", "together", "either", "similarity")
+    )
+
+
+def customer_offers(bought: DataFrame, offered: DataFrame, going_with: DataFrame, n: int = 5) -> DataFrame:
+    """The ``n`` products that go best with all that each customer bought, without those.
+
+    ``bought`` has a row per ``customer_id`` and ``product_id``; ``offered`` the ``product_id`` that may be
+    offered; ``going_with`` the companions of products. A candidate scores the sum of its similarities
+    to the customer's products, each cut to six decimals so that sums are exact.
+    """
+    allowed = going_with.join(offered.select(F.col("product_id").alias("companion_id")), "companion_id", "left_semi")
+    millionths = allowed.select("product_id", "companion_id", F.expr("(1000000 * together) div either").alias("share"))
+    scored = bought.join(millionths, "product_id").groupBy("customer_id", "companion_id").agg(F.sum("share").alias("share"))
+    fresh = scored.withColumnRenamed("companion_id", "product_id").join(bought, ["customer_id", "product_id"], "left_anti")
+    best = Window.partitionBy("customer_id").orderBy(F.desc("share"), "product_id")
+    return fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
+        "customer_id", "rank", "product_id", F.expr("cast(cast(share as decimal(32,0)) * 0.000001BD as decimal(38,6))").alias("score")
+    )
+
+
+def stock_allocation(lines: DataFrame, stock: DataFrame) -> DataFrame:
+    """Allot stock to open order lines, first come first served.
+
+    ``lines`` carry ``detail_id, order_id, product_id, quantity, order_date``, and ``stock`` one
+    ``stock_total`` per product. Lines are numbered in one total order, and what earlier lines
+    of a product asked for is summed in blocks, so a product on very many lines spreads over tasks.
+    """
+    placed = ordered_positions(lines, ["order_date", "order_id", "detail_id"], "place", dtype="long")
+    wanted = F.greatest(F.col("quantity"), F.lit(0)).cast("long")
+    asked = running_aggregates(placed.withColumn("wanted", wanted), ["product_id"], "place", {"earlier": ("sum", F.col("wanted"), "before")})
+    left = F.greatest(F.coalesce("stock_total", F.lit(0)), F.lit(0)) - F.coalesce("earlier", F.lit(0))
+    served = written(
+        asked.join(stock.select("product_id", "stock_total"), "product_id", "left")
+        .withColumn("allotted", F.greatest(F.least(F.col("wanted"), left), F.lit(0)).cast("long"))
+        .select("detail_id", "order_id", "product_id", "quantity", "allotted", (F.col("wanted") - F.col("allotted")).alias("missing")),
+        "allotted-lines",
     )
+    orders = served.groupBy("order_id").agg((F.max("missing") == 0).alias("order_complete"))
+    return served.join(orders, "order_id").select("detail_id", "order_id", "product_id", "quantity", "allotted", "missing", "order_complete")
 
 
 def _month(column: str) -> Column:
