@@ -54,7 +54,7 @@ def requested_k(top_k: F.Column, default: int = DEFAULT_K) -> F.Column:
     return F.coalesce(top_k, F.lit(default))
 
 
-def _round_half_away(x: np.ndarray, places: int) -> np.ndarray:
+def round_half_away(x: np.ndarray, places: int) -> np.ndarray:
     scale = 10.0**places
     return np.sign(x) * np.floor(np.abs(x) * scale + 0.5) / scale
 
@@ -80,7 +80,7 @@ def _score_block(metric: str, places: int):
                 ks = np.minimum(some["k"].to_numpy().astype(np.int64), len(x))
                 best, ids = np.empty((len(q), 0)), np.empty((len(q), 0), np.int64)
                 for at in range(0, len(x), ITEM_STEP):
-                    found = _round_half_away(raw_scores(q, x[at : at + ITEM_STEP].astype(np.float64)), places)
+                    found = round_half_away(raw_scores(q, x[at : at + ITEM_STEP].astype(np.float64)), places)
                     best = np.hstack([best, found])
                     ids = np.hstack([ids, np.broadcast_to(item_ids[at : at + ITEM_STEP], found.shape)])
                     # Items come in order of id, so a stable sort leaves ties in that order.

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from vitrina.operators import articles as A
 from vitrina.operators import cleaning as C
 from vitrina.operators import features as FE
 from vitrina.operators import search as S
@@ -119,6 +120,12 @@ def hybrid_vectors(spark: SparkSession, base: str) -> DataFrame:
     return vectors
 
 
+def article_groups(spark: SparkSession, base: str, threshold: float = A.THRESHOLD) -> DataFrame:
+    """Products described almost alike, so that each article need be shown only once."""
+    texts = hybrid_vectors(spark, base).select("product_id", F.slice("vector", 1, FE.TEXT_WIDTH).alias("vector"))
+    return A.article_groups(written(texts, "article-texts"), threshold)
+
+
 def vector_rejections(spark: SparkSession, base: str) -> DataFrame:
     """Cleaned products left without a vector: no text vector, a null one, or a wrong width."""
     _, rejected = FE.hybrid_vectors(_items(spark, base), read_table(spark, base, "text_vectors"))

@@ -8,10 +8,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vitrina.functions.text import collapse_spaces
 from vitrina.operators import contacts as CT
 from vitrina.operators import search as S
 from vitrina.operators import sessions as SS
-from vitrina.plans.search import load_index, search_hits
+from vitrina.plans.search import load_index, search_hits, search_hydrate
 from vitrina.session import delete_folder, matching_paths, materialize, path_exists, run_folder
 from vitrina.sources.tables import read_table
 
@@ -162,6 +163,35 @@ def product_funnel(spark: SparkSession, base: str) -> DataFrame:
     return funnel(load_index(spark, base).serving, actions, hits, result["cart"], result["orders"])
 
 
+def term_figures(requests: DataFrame, answered: DataFrame, carted: DataFrame) -> DataFrame:
+    """Per wording of ``requests`` (``query_id, query``): how many there were, were answered, and led to the cart.
+
+    ``answered`` and ``carted`` hold the ``query_id`` of those that did, in any number of rows. Case
+    and spacing don't tell wordings apart; a missing text counts as empty.
+    """
+    one = requests.groupBy("query_id").agg(F.min("query").alias("query"))
+    marked = lambda ids, name: ids.select("query_id").distinct().withColumn(name, F.lit(1))
+    found = one.join(marked(answered, "hit"), "query_id", "left").join(marked(carted, "cart"), "query_id", "left")
+    return found.groupBy(collapse_spaces(F.lower(F.coalesce("query", F.lit("")))).alias("term")).agg(
+        F.count(F.lit(1)).alias("requests"), F.count("hit").alias("answered"), F.count("cart").alias("carted")
+    )
+
+
+def carted_searches(actions: DataFrame, context: DataFrame, cart: DataFrame) -> DataFrame:
+    """``query_id`` of the searches that were a session's latest when it put something in the cart."""
+    added = cart.where(F.col("outcome").isin("success", "updated")).select("session_id", "seq")
+    latest = context.join(added, ["session_id", "seq"]).select("session_id", F.col("last_search_seq").alias("seq")).distinct()
+    return actions.where("kind = 'search_products'").join(latest, ["session_id", "seq"]).select("query_id").distinct()
+
+
+def search_terms(spark: SparkSession, base: str) -> DataFrame:
+    """What shoppers ask for, and how often it was found and went into the cart."""
+    actions = materialize(SS.with_epochs(decoded_actions(spark, base)))
+    result = SS.replay(actions, materialize(session_hits(spark, base, actions)))
+    requests = read_table(spark, base, "search_requests").select("query_id", "query")
+    return term_figures(requests, search_hydrate(spark, base), carted_searches(actions, result["context"], result["cart"]))
+
+
 def write_orders(orders: DataFrame, path: str) -> None:
     """Store orders partitioned by order date, one row per order_id, the newest write kept.
 

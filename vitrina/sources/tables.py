@@ -143,6 +143,14 @@ SCHEMAS: dict[str, T.StructType] = {
             )
         ]
     ),
+    "customer_records": _schema(
+        ("record_id", T.LongType()),
+        ("customer_name", T.StringType()),
+        ("customer_phone", T.StringType()),
+        ("customer_email", T.StringType()),
+        ("customer_address", T.StringType()),
+        ("collected_at", _LTZ),
+    ),
     "conversations": _schema(
         ("conv_id", T.LongType()),
         ("turn", T.LongType()),
