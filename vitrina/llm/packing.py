@@ -3,10 +3,10 @@
 The fewest sequences for given piece lengths is the configuration linear
 program: choose how often to use each way of filling one sequence so that all
 pieces are covered. Only the length histogram matters, whose size is the
-capacity, so the program is solved on the driver: multiplicative weights price
-the lengths that lag behind, and a knapsack over the prices finds, for each
-length, the fullest sequence that holds it. The amounts are rounded down and
-the few pieces left over are placed largest first.
+capacity, so the program is solved on the driver: a knapsack over prices finds,
+for each length, the best sequence that holds it, and multiplicative weights
+raise the prices of lengths that end up in badly filled sequences. The amounts are
+rounded down, and the few pieces left over are placed longest first.
 
 The tables stay distributed: each piece gets its rank among the pieces of its
 length, and the plan says which ranks go to which sequences.
@@ -15,7 +15,6 @@ length, and the plan says which ranks go to which sequences.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_right
 from collections import Counter
 
 import numpy as np
@@ -30,6 +29,12 @@ from vitrina.llm.words import ENCODED_SLICE_BYTES, slices, texts_of
 from vitrina.session import written
 
 END_ID = 0
+# The most rounds of one solution, and how fast prices follow what is covered in it.
+TURNS, STEP = 200, 0.0005
+# Into how many parts each solution is dealt: finely at first, then coarsely with better prices.
+ROUNDS = (TURNS, 5, 5, 5, 5, 5, 5)
+# A plan is good enough at so many times the sequences that the pieces would fill without a gap.
+CLOSE_ENOUGH = 1.002
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
@@ -66,10 +71,10 @@ def cut_documents(docs: DataFrame, tokenizer: str, capacity: int) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-def _priced_fills(prices: np.ndarray, capacity: int) -> np.ndarray:
+def _priced_fills(prices: np.ndarray) -> np.ndarray:
     """Unbounded knapsack: for each room, the length to place first at the highest price (0: none)."""
-    best, first = np.zeros(capacity + 1), np.zeros(capacity + 1, np.int64)
-    for room in range(1, capacity + 1):
+    best, first = np.zeros(len(prices)), np.zeros(len(prices), np.int64)
+    for room in range(1, len(prices)):
         gains = prices[1 : room + 1] + best[room - 1 :: -1]
         pick = int(gains.argmax())
         if gains[pick] > 0:
@@ -77,51 +82,69 @@ def _priced_fills(prices: np.ndarray, capacity: int) -> np.ndarray:
     return first
 
 
-def solve_configurations(counts: np.ndarray, step: float = 0.1, rounds: int = 200) -> dict[tuple[int, ...], float]:
-    """How often to use each way of filling a sequence, as fractions.
+def solve_configurations(counts: np.ndarray, prices: np.ndarray, rounds: int) -> tuple[dict[tuple[int, ...], float], np.ndarray]:
+    """How often to use each way of filling a sequence, as fractions, and how dear each length was.
 
     ``counts[l]`` pieces have length l; the last length is the capacity. Each round
     covers an even part of what is left, led by the longest pieces, which have the
-    fewest partners. The weight of a length falls as more of its pieces are covered.
+    fewest partners, and at prices that rise for lengths that lag behind; what ``TURNS`` rounds don't cover is left over. A length is dear by the factor by which the sequences that hold
+    it are larger than their pieces.
     """
     capacity = len(counts) - 1
     left, sizes = counts.astype(float), np.arange(capacity + 1)
-    weight = sizes / capacity
     used: Counter[tuple[int, ...]] = Counter()
-    for turn in range(rounds):
-        open_ = left > 1e-9
-        if not open_.any():
+    dear = np.zeros(capacity + 1)
+    for turn in range(TURNS):
+        if not len(open_ := np.flatnonzero(left)):
             break
-        share = np.divide(left, counts, out=np.zeros(capacity + 1), where=counts > 0)
-        weight = weight * np.exp(step * (share - np.average(share, weights=counts * sizes)) / rounds)
-        first = _priced_fills(np.where(open_, weight, -1.0), capacity)
-        goal = left @ sizes / (rounds - turn)
-        for length in np.flatnonzero(open_)[::-1].tolist():
+        behind = np.divide(left, counts, out=np.zeros(capacity + 1), where=counts > 0)
+        prices = prices * np.exp(STEP * (behind - np.average(behind, weights=counts * sizes)))
+        first = _priced_fills(np.where(left > 0, prices, -1.0))
+        goal = left @ sizes / max(1, rounds - turn)
+        for length in open_[::-1].tolist():
             fill, room = [length], capacity - length
             while room and first[room]:
                 fill.append(int(first[room]))
                 room -= fill[-1]
-            amount = min(left[size] / n for size, n in Counter(fill).items())
+            need = Counter(fill)
+            amount = min(left[size] / n for size, n in need.items())
             if amount > 1e-9:
                 used[tuple(sorted(fill, reverse=True))] += amount
-                for size in fill:
-                    left[size] -= amount
-                goal -= amount * sum(fill)
+                for size, n in need.items():
+                    left[size] -= amount * n
+                    dear[size] += amount * n / counts[size] * capacity / (capacity - room)
+                goal -= amount * (capacity - room)
                 if goal <= 0:
                     break
-    return used
+        left[left <= 1e-9] = 0
+    return used, np.where(counts > 0, dear + left / np.maximum(counts, 1), 1.0)
 
 
-def plan_sequences(counts: np.ndarray) -> np.ndarray:
-    """Rows (length, first rank, first sequence, offset) that place every piece.
-
-    The pieces of a length from one row's first rank to the next row's go to
-    consecutive sequences, at the row's offset. The number of rows depends on
-    the capacity, not on how many pieces there are.
-    """
-    capacity = len(counts) - 1
-    left = counts.copy()
-    fills: list[tuple[tuple[int, ...], int]] = []
+def _fullest(left: np.ndarray) -> tuple[int, ...]:
+    """The longest piece left, with those others that fill its sequence best (a subset sum in bits)."""
+    sizes = np.flatnonzero(left).tolist()
+    room = len(left) - 1 - sizes[-1]
+    reached, steps = 1, []
+    for size in sizes:
+        if size > room or reached >> room & 1:
+            break
+        n, some = min(int(left[size]) - (size == sizes[-1]), room // size), 1
+        while n > 0:
+            some = min(some, n)
+            steps.append((reached, size, some))
+            reached |= (reached << size * some) & ((2 << room) - 1)
+            n, some = n - some, 2 * some
+    fill, at = [sizes[-1]], reached.bit_length() - 1
+    for before, size, some in reversed(steps):
+        if not before >> at & 1:
+            fill += [size] * some
+            at -= size * some
+    return tuple(fill)
+
+
+def _rounded(solved: dict[tuple[int, ...], float], counts: np.ndarray) -> list[tuple[tuple[int, ...], int]]:
+    """Whole numbers of sequences: the amounts rounded down, then up while pieces last, then what is left."""
+    left, fills = counts.copy(), []
 
     def use(fill: tuple[int, ...], times: int) -> None:
         need = Counter(fill)
@@ -131,28 +154,41 @@ def plan_sequences(counts: np.ndarray) -> np.ndarray:
             for size, n in need.items():
                 left[size] -= n * times
 
-    solved = solve_configurations(counts)
-    least = (counts @ np.arange(capacity + 1)) / max(1.0, sum(solved.values()))  # an average fill
-    good = {fill: amount for fill, amount in solved.items() if sum(fill) >= min(least, capacity)}
+    least = (counts @ np.arange(len(counts))) / max(1.0, sum(solved.values()))  # an average fill
+    good = {fill: amount for fill, amount in solved.items() if sum(fill) >= min(least, len(counts) - 1)}
     for fill, amount in good.items():
         use(fill, int(amount + 1e-9))
     for fill in sorted(good, key=lambda f: (-sum(f), int(good[f]) - good[f], f)):
         use(fill, 1)
-    sizes = np.flatnonzero(left).tolist()
-    while sizes:
-        fill, room = [], capacity
-        while (at := bisect_right(sizes, room)) and room:
-            size = sizes[at - 1]
-            fill.append(size)
-            room -= size
-            left[size] -= 1
-            if not left[size]:
-                sizes.pop(at - 1)
-        times = 1 + min([int(left[size]) // n for size, n in Counter(fill).items()])
-        for size, n in Counter(fill).items():
-            left[size] -= n * (times - 1)
-        sizes = np.flatnonzero(left).tolist() if times > 1 else sizes
-        fills.append((tuple(fill), times))
+    while left.any():
+        fill = _fullest(left)
+        use(fill, max(1, min(int(left[size]) // n for size, n in Counter(fill).items()) // 2))
+    return fills
+
+
+def plan_sequences(counts: np.ndarray) -> np.ndarray:
+    """Rows (length, first rank, first sequence, offset) that place every piece.
+
+    The pieces of a length from one row's first rank to the next row's go to
+    consecutive sequences, at the row's offset. The number of rows depends on
+    the capacity, not on how many pieces there are.
+
+    Prices start in proportion to length. While the plan needs clearly more sequences
+    than the pieces would fill, the price of each length is multiplied by how dear it
+    was, and the program is solved again; the best plan counts.
+    """
+    capacity = len(counts) - 1
+    sizes = np.arange(capacity + 1)
+    prices, enough = sizes / capacity, 1 + CLOSE_ENOUGH * (counts @ sizes) / capacity
+    number = lambda fills: sum(times for _, times in fills)
+    fills: list[tuple[tuple[int, ...], int]] | None = None
+    for rounds in ROUNDS:
+        solved, dear = solve_configurations(counts, prices, rounds)
+        found = _rounded(solved, counts)
+        fills = found if fills is None or number(found) < number(fills) else fills
+        if number(fills) <= enough:
+            break
+        prices = prices * dear
     rows, rank, sequence = [], np.zeros(capacity + 1, np.int64), 0
     for fill, times in fills:
         offset = 0
