@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 
 from vitrina.session import written
 
-# Hash bits that the first pass and each further pass tell apart.
-FIRST_BITS, MORE_BITS = 14, 8
+# Hash bits that the first pass tells apart, and those by which a further pass divides a cell.
+FIRST_BITS, PART_BITS = 14, 8
+# Cells that one pass divides; with PART_BITS this bounds what it sends to the driver.
+SPLIT_CELLS = 512
 
 
 def _greedy(ends: np.ndarray, capacity: int, shards: int) -> list[int]:
@@ -43,45 +45,71 @@ def smallest_capacity(sizes: np.ndarray, shards: int) -> int:
     return low
 
 
-def _within(rows: DataFrame, first: np.ndarray, last: np.ndarray) -> DataFrame:
-    """The rows whose ``key`` lies in one of many ranges, which are in order and apart."""
-    def keep(batches):
+def _farthest(ends: np.ndarray, single: np.ndarray, capacity: int, shards: int) -> np.ndarray:
+    """The most bytes that each shard and those before it can hold if other cells than ``single`` ones can be cut anywhere."""
+    reached = np.zeros(shards + 1, np.int64)
+    for i in range(shards):
+        full = int(reached[i]) + capacity
+        cell = int(np.searchsorted(ends, full, "right"))
+        reached[i + 1] = ends[-1] if cell == len(ends) else full if not single[cell] else ends[cell - 1] if cell else 0
+    return reached[1:]
+
+
+def _open_cells(sizes: np.ndarray, single: np.ndarray, capacity: int, shards: int) -> np.ndarray:
+    """Which cells the best cuts may divide, if whole cells need ``capacity``."""
+    ends = np.cumsum(sizes)
+    low, high = max(int(sizes[single].max(initial=1)), -(-int(ends[-1]) // shards)), capacity
+    while low < high:
+        middle = (low + high) // 2
+        if _farthest(ends, single, middle, shards)[-1] == ends[-1]:
+            high = middle
+        else:
+            low = middle + 1
+    cuts = np.array(_greedy(ends, low, shards)[:-1], np.int64)
+    first = np.concatenate([[0], ends])[cuts]
+    last = _farthest(ends, single, capacity, shards)[:-1]
+    near = np.zeros(len(sizes), bool)
+    for least, most in zip(first, last):
+        near |= (ends > least) & (ends - sizes < most)
+    return near & ~single
+
+
+def _parts(rows: DataFrame, first: np.ndarray, last: np.ndarray) -> DataFrame:
+    """The rows whose ``key`` lies in one of many ranges, in order and apart, each cut into at most ``2**PART_BITS`` cells."""
+    width = last.view(np.uint64) - first.view(np.uint64)
+    shift = np.array([max(0, int(w).bit_length() - PART_BITS) for w in width], np.uint64)
+
+    def place(batches):
         for batch in batches:
             key = batch.column("key").to_numpy()
             at = np.searchsorted(first, key, "right") - 1
-            yield batch.filter(pa.array((at >= 0) & (key <= last[at])))
+            inside = (at >= 0) & (key <= last[at])
+            key, at = key[inside], at[inside]
+            part = (key.view(np.uint64) - first[at].view(np.uint64)) >> shift[at]
+            cell = (at << PART_BITS) + part.astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(cell), pa.array(key), batch.column("size").filter(pa.array(inside))], ["cell", "key", "size"])
 
-    return rows.select("key", "size").mapInArrow(keep, "key long, size long")
+    return rows.select("key", "size").mapInArrow(place, "cell long, key long, size long")
 
 
 def cut_hashes(rows: DataFrame, shards: int) -> list[int]:
     """The last hash of each shard but the last, for rows with ``key`` and ``size``."""
-    def sums(some: DataFrame, bits: int) -> np.ndarray:
-        cell = F.shiftright("key", 64 - bits) if bits < 64 else F.col("key")
-        found = some.groupBy(cell.alias("cell")).agg(F.sum("size"), F.min("key"), F.max("key")).collect()
-        return np.array([tuple(r)[1:] for r in found], np.int64).reshape(-1, 3)
+    def sums(some: DataFrame) -> np.ndarray:
+        found = some.groupBy("cell").agg(F.sum("size").alias("size"), F.min("key").alias("low"), F.max("key").alias("high")).toArrow()
+        return np.column_stack([found.column(c).to_numpy() for c in ("size", "low", "high")]).astype(np.int64)
 
-    bits = FIRST_BITS
-    cells = sums(rows, bits)
+    cells = sums(rows.withColumn("cell", F.shiftright("key", 64 - FIRST_BITS)))
     while len(cells):
         cells = cells[cells[:, 1].argsort()]
         sizes, single = cells[:, 0], cells[:, 1] == cells[:, 2]
         capacity = smallest_capacity(sizes, shards)
-        cuts = _greedy(np.cumsum(sizes), capacity, shards)
-        whole = int(sizes[~single].max(initial=0))
-        near = ~single & (sizes > 8 * sizes.mean())  # first part a very common text from its cell
-        if not near.any():
-            # Finer cells lower the capacity by at most the largest cell that can be split,
-            # so each cut lies between those of the two fillings below.
-            floor = max(-(-int(sizes.sum()) // shards), capacity - whole, 1)
-            ends = np.cumsum(sizes)
-            for first, last in zip(_greedy(ends, floor, shards), _greedy(ends, capacity + whole, shards)):
-                near[max(0, min(first, last) - 1) : last + 1] = True
-            near &= ~single
-        if not near.any():
-            return [int(cells[c - 1, 2]) for c in cuts[:-1]]
-        bits = min(64, bits + MORE_BITS)
-        cells = np.concatenate([cells[~near], sums(_within(rows, cells[near, 1], cells[near, 2]), bits)])
+        near = np.flatnonzero(_open_cells(sizes, single, capacity, shards))
+        if not len(near):
+            return [int(cells[c - 1, 2]) for c in _greedy(np.cumsum(sizes), capacity, shards)[:-1]]
+        # The largest first: they leave most room for the cuts. The others may then be clear of any.
+        near = np.sort(near[np.argsort(-sizes[near], kind="stable")[:SPLIT_CELLS]])
+        finer = sums(_parts(rows, cells[near, 1].copy(), cells[near, 2].copy()))
+        cells = np.concatenate([np.delete(cells, near, 0), finer])
     return []
 
 
