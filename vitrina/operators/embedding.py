@@ -22,6 +22,8 @@ from vitrina.session import written
 
 TEXT_WIDTH = 384
 BATCH = 32
+# Numbers of the vectors that a worker holds before it hands them on (about 2 MB).
+PART_VALUES = 1 << 19
 
 _WORD = re.compile(r"\w+", re.UNICODE)
 
@@ -121,16 +123,20 @@ def encode_column(
     The job fails when a vector isn't ``width`` wide, by default as wide as that of an empty text.
     """
     width = encoder_factory()([""]).shape[1] if width is None else width
+    part = batch * max(1, PART_VALUES // (batch * width))
 
     @F.pandas_udf(T.ArrayType(T.FloatType()))
     def embed(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encode = encoder_factory()
         for series in batches:
             texts = series.fillna("").tolist()
-            rows = [np.asarray(row, np.float32) for i in range(0, len(texts), batch) for row in encode(texts[i : i + batch])]
-            if any(len(row) != width for row in rows):
-                raise ValueError(f"the encoder's vectors are not all {width} wide")
-            yield pd.Series(rows, dtype=object)
+            # Handed on in small parts: vectors take far more room than the texts of a batch.
+            for start in range(0, len(texts), part):
+                some = texts[start : start + part]
+                rows = [np.asarray(row, np.float32) for i in range(0, len(some), batch) for row in encode(some[i : i + batch])]
+                if any(len(row) != width for row in rows):
+                    raise ValueError(f"the encoder's vectors are not all {width} wide")
+                yield pd.Series(rows, dtype=object)
 
     return embed(text)
 
