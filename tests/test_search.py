@@ -48,6 +48,35 @@ def test_ivf_with_all_cells_equals_exact(spark, base):
     assert sorted(tuple(r) for r in full.drop("cell_id").collect()) == exact
 
 
+def test_every_probe_depth_equals_its_own_search(spark, base, monkeypatch):
+    copied = []
+    probe = S.probe_cells
+    monkeypatch.setattr(S, "probe_cells", lambda *a, **kw: copied.append(1) or probe(*a, **kw))
+    items, queries = _vectors(spark, base)
+    assigned, centroids = S.build_ivf(items, 8, seed=3)
+    found = S.ivf_topk_by_depth(assigned, queries, centroids, [1, 3, 8], item_block=300, query_block=7).collect()
+    assert not copied  # no copy of a query's vector per cell
+    for depth in (1, 3, 8):
+        alone = S.ivf_topk(assigned, queries, centroids, depth).drop("cell_id").collect()
+        assert sorted(tuple(r)[1:] for r in found if r["nprobe"] == depth) == sorted(tuple(r) for r in alone)
+
+
+def test_close_scores_and_copies_rank_exactly(spark):
+    random = np.random.default_rng(5)
+    x = np.float32(random.normal(size=(1, 16)) + random.normal(size=(300, 16)) * 1e-6)
+    x = np.concatenate([x, x, np.float32(random.normal(size=(3000, 16)))])
+    items = spark.createDataFrame([(0, i, v.tolist()) for i, v in enumerate(x)], "cell_id int, item_id long, vector array<float>")
+    queries = spark.createDataFrame([(0, i, 1 + i * 70, x[i].tolist()) for i in range(9)], "cell_id int, query_id long, k int, vector array<float>")
+    exact = x.astype(np.float64)
+    for metric in ("ip", "l2"):
+        found = S.blocked_topk(items, queries, metric).orderBy("query_id", "rank").collect()
+        for i in range(9):
+            scores = exact @ exact[i] if metric == "ip" else ((exact - exact[i]) ** 2).sum(axis=1)
+            scores = S.round_half_away(scores, 6)
+            best = np.lexsort((np.arange(len(x)), -scores if metric == "ip" else scores))[: 1 + i * 70]
+            assert [r["item_id"] for r in found if r["query_id"] == i] == best.tolist()
+
+
 def test_ivf_assigns_best_inner_product(spark, base):
     items, _ = _vectors(spark, base)
     assigned, centroids = S.build_ivf(items, 6, seed=1)
