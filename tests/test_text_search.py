@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import weakref
+
 import numpy as np
 import pytest
 
-from vitrina.operators.embedding import TEXT_WIDTH, hashing_encoder, learn_encoder
+from vitrina.operators.embedding import TEXT_WIDTH, hashing_encoder, learn_encoder, with_embedding
 from vitrina.plans import embedding
 from vitrina.plans.catalog import _serving
 
@@ -58,3 +60,21 @@ def test_vectors_of_differing_width_fail(spark, items):
 
     with pytest.raises(Exception, match="8 wide"):
         embedding.search_by_text(items, spark.createDataFrame([(1, "casco", 5)], "query_id long, query string, top_k int"), uneven).collect()
+
+
+def test_encoding_hands_vectors_on_before_the_batch_ends(spark):
+    def factory():
+        made = []
+
+        def encode(texts):
+            if sum(m() is not None for m in made) > 40:
+                raise MemoryError("too many vectors are held at once")
+            vectors = np.full((len(texts), 2048), len(texts[0]), np.float32)
+            made.append(weakref.ref(vectors))
+            return vectors
+
+        return encode
+
+    texts = spark.range(3000, numPartitions=1).selectExpr("id", "cast(id as string) as description")
+    sizes = with_embedding(texts, encoder_factory=factory).selectExpr("size(text_vector) as n").groupBy("n").count().collect()
+    assert [tuple(r) for r in sizes] == [(2048, 3000)]
