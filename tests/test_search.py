@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from vitrina.operators import search as S
+from vitrina.sources.vector_store import centroid_table
 
 
 def _vectors(spark, base, n_queries=25):
@@ -104,3 +106,11 @@ def test_query_vectors_pad_and_normalise(spark):
     rows = {r["query_id"]: r["vector"] for r in S.query_vectors(df).collect()}
     assert len(rows[1]) == 389 and rows[1][0] == 1.0 and sum(rows[1][1:]) == 0
     assert rows[2] is None and rows[3] is None
+
+
+@pytest.mark.parametrize("cells", [0, 3])
+def test_centroids_are_stored_without_python_workers(spark, cells):
+    centroids = np.arange(cells * 4, dtype=np.float32).reshape(cells, 4)
+    table = centroid_table(spark, centroids)
+    assert "Python" not in table._jdf.queryExecution().toRdd().toDebugString()
+    assert [(r["cell_id"], r["centroid"]) for r in table.orderBy("cell_id").collect()] == list(enumerate(centroids.tolist()))
