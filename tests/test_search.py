@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +115,11 @@ def test_centroids_are_stored_without_python_workers(spark, cells):
     table = centroid_table(spark, centroids)
     assert "Python" not in table._jdf.queryExecution().toRdd().toDebugString()
     assert [(r["cell_id"], r["centroid"]) for r in table.orderBy("cell_id").collect()] == list(enumerate(centroids.tolist()))
+
+
+def test_held_queries_are_not_copied():
+    vectors = pa.array([[1.0, 0.0], [0.0, 1.0]], pa.list_(pa.float32()))
+    bands = pa.array([[0], [0]], pa.list_(pa.int32()))
+    queries = pa.RecordBatch.from_arrays([pa.array([1, 2]), pa.array([1, 1], pa.int32()), vectors, bands], ["id", "k", "vector", "bands"])
+    best = S._BestItems(queries, "ip", 6)
+    assert np.shares_memory(best.single, best.vectors)
