@@ -88,6 +88,18 @@ def test_ivf_assigns_best_inner_product(spark, base):
         assert r["cell_id"] == int(np.argmax(scores))
 
 
+def test_index_is_built_without_python_workers(spark):
+    random = np.random.default_rng(8)
+    x = np.float32(random.normal(size=(400, 12)) * random.uniform(0.1, 5, (400, 1)))
+    x[:7, :8] = 0  # no text: no angle to any centroid
+    items = spark.createDataFrame(pa.table({"item_id": range(400), "vector": pa.array(list(x), pa.list_(pa.float32()))}))
+    assigned, centroids = S.build_ivf(items, 9, seed=2, text_width=8)
+    assert "Python" not in assigned._jdf.queryExecution().toRdd().toDebugString()
+    assert assigned.columns == ["item_id", "vector", "cell_id"] and not centroids[:, 8:].any()
+    best = (x.astype(np.float64) @ centroids.T.astype(np.float64)).argmax(axis=1)
+    assert [r["cell_id"] for r in assigned.orderBy("item_id").collect()] == best.tolist()
+
+
 def test_inner_product_and_l2_examples(spark):
     items = spark.createDataFrame(
         [(0, 1, [1.0, 0.0, 3.0]), (0, 2, [0.6, 0.8, 0.0])], "cell_id int, item_id long, vector array<float>"
