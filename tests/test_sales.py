@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections import defaultdict
 from decimal import Decimal
 from itertools import combinations
@@ -37,6 +38,15 @@ def test_large_orders_are_dealt_out_and_ties_go_to_the_lower_id(spark):
     assert {tuple(r) for r in found} == want
 
 
+def test_tasks_grow_with_the_pairs_formed(spark, monkeypatch):
+    monkeypatch.setattr(S, "TASK_PAIRS", 100)
+    lines = spark.range(900).selectExpr("id div 30 as order_id", "(id * 7) % 211 as product_id")  # 30 orders of 30 products
+    plan = S.companions(lines, 5)._jdf.queryExecution().optimizedPlan().toString()
+    tasks = 1 + 30 * (30 * 29 // 2) // 100
+    assert len(re.findall(rf"RepartitionByExpression \[order_id.*\], {tasks}\b", plan)) == 2
+    assert plan.count("Join Inner") == 3  # both sides look up their products' orders, then meet: none on pairs
+
+
 def test_stock_goes_to_the_earliest_lines(spark):
     day = lambda d: dt.datetime(2014, 5, d)
     lines = [(1, 10, 7, 4, day(2)), (2, 11, 7, 4, day(1)), (3, 12, 7, 4, day(3)), (4, 12, 8, 0, day(3)), (5, 13, 8, -2, day(3)), (6, 14, 9, 1, day(1)), (7, 14, 8, 3, day(9))]

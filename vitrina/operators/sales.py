@@ -14,6 +14,8 @@ from vitrina.session import date_lit, written
 
 # Products of one order that a task pairs with the order's others.
 ORDER_BLOCK = 1024
+# Pairs of products that a task forms, on average, before it hands on their counts.
+TASK_PAIRS = 2_000_000
 NO_CATEGORY, ALL_CATEGORIES = "Sin_Categoria", "Total"
 
 
@@ -28,25 +30,28 @@ def companions(lines: DataFrame, k: int, order_block: int = ORDER_BLOCK) -> Data
     Similarity is the share of orders with both among the orders with either. Pairs are
     formed within orders and counted before they are shuffled. An order with more than
     ``order_block`` products is dealt out in blocks, each of which meets all of the order's
-    products in a task of its own.
+    products in a task of its own. There are as many tasks as the number of pairs calls for, since
+    few products make many pairs. Products bring along in how many orders they are, so
+    that the pairs need no further join.
     """
     items = written(lines.select("order_id", "product_id").distinct(), "ordered-products")
-    blocks = items.groupBy("order_id").agg(F.ceil(F.count(F.lit(1)) / order_block).cast("int").alias("blocks"))
-    sized = items.join(blocks.where(F.col("blocks") > 1), "order_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
-    own = sized.select("order_id", "product_id", F.pmod(F.xxhash64("product_id"), "blocks").alias("block"))
+    sizes = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("products"))
+    formed = sizes.agg(F.sum(F.col("products") * (F.col("products") - 1) / 2)).first()[0] or 0
+    tasks = 1 + int(formed // TASK_PAIRS)
+    blocks = sizes.select("order_id", F.ceil(F.col("products") / order_block).cast("int").alias("blocks")).where(F.col("blocks") > 1)
+    orders = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
+    sized = items.join(orders, "product_id").join(blocks, "order_id", "left").withColumn("blocks", F.coalesce("blocks", F.lit(1)))
+    own = sized.select("order_id", F.pmod(F.xxhash64("product_id"), "blocks").alias("block"), "product_id", "orders")
     every = sized.select(
-        "order_id", F.col("product_id").alias("companion_id"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long"))).alias("block")
-    )
-    pairs = (
-        own.join(every, ["order_id", "block"])
-        .where(F.col("product_id") < F.col("companion_id"))
-        .groupBy("product_id", "companion_id").agg(F.count(F.lit(1)).alias("together"))
+        "order_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long"))).alias("block"),
+        F.col("product_id").alias("companion_id"), F.col("orders").alias("companion_orders"),
     )
-    orders = items.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders"))
     rated = (
-        pairs.join(orders, "product_id")
-        .join(orders.toDF("companion_id", "companion_orders"), "companion_id")
-        .withColumn("either", F.col("orders") + F.col("companion_orders") - F.col("together"))
+        own.repartition(tasks, "order_id", "block").join(every.repartition(tasks, "order_id", "block"), ["order_id", "block"])
+        .where(F.col("product_id") < F.col("companion_id"))
+        .groupBy("product_id", "companion_id")
+        .agg(F.count(F.lit(1)).alias("together"), F.max(F.col("orders") + F.col("companion_orders")).alias("orders"))
+        .withColumn("either", F.col("orders") - F.col("together"))
         .withColumn("similarity", F.col("together") / F.col("either"))
     )
     sides = F.array(
