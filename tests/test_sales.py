@@ -47,6 +47,27 @@ def test_tasks_grow_with_the_pairs_formed(spark, monkeypatch):
     assert plan.count("Join Inner") == 3  # both sides look up their products' orders, then meet: none on pairs
 
 
+def test_pairs_are_shuffled_once_and_frequent_products_dealt_out(spark, monkeypatch):
+    lines = spark.range(900).selectExpr("id div 9 as order_id", "if(id % 9 = 0, 0, (id * 7) % 101) as product_id")  # product 0 is in every order
+    whole = {tuple(r) for r in S.companions(lines, 5).collect()}
+    monkeypatch.setattr(S, "RANKED_ORDERS", 10)
+    dealt = S.companions(lines, 5)
+    assert {tuple(r) for r in dealt.collect()} == whole
+    plan = dealt._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"Exchange hashpartitioning\(product_id#\d+L, companion_id#", plan)  # not by pair, and then again by product
+
+
+def test_offers_shuffle_purchases_and_not_candidates(spark):
+    frame = lambda rows, names: spark.createDataFrame(rows, ", ".join(f"{n} long" for n in names.split()))
+    bought = frame([(1, 10), (1, 11), (2, 10), (3, 99)], "customer_id product_id")
+    going_with = frame([(10, 11, 1, 2), (10, 12, 1, 3), (10, 13, 1, 3), (11, 12, 2, 3), (11, 14, 1, 1)], "product_id companion_id together either")
+    offers = S.customer_offers(bought, frame([(11,), (12,), (13,)], "product_id"), going_with)
+    found = {tuple(r) for r in offers.collect()}
+    assert found == {(1, 1, 12, Decimal("0.999999")), (1, 2, 13, Decimal("0.333333")), (2, 1, 11, Decimal("0.500000")), (2, 2, 12, Decimal("0.333333")), (2, 3, 13, Decimal("0.333333"))}
+    planned = offers._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert planned.count("Exchange hashpartitioning(customer_id") == 1
+
+
 def test_stock_goes_to_the_earliest_lines(spark):
     day = lambda d: dt.datetime(2014, 5, d)
     lines = [(1, 10, 7, 4, day(2)), (2, 11, 7, 4, day(1)), (3, 12, 7, 4, day(3)), (4, 12, 8, 0, day(3)), (5, 13, 8, -2, day(3)), (6, 14, 9, 1, day(1)), (7, 14, 8, 3, day(9))]

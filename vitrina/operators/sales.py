@@ -16,6 +16,8 @@ from vitrina.session import date_lit, written
 ORDER_BLOCK = 1024
 # Pairs of products that a task forms, on average, before it hands on their counts.
 TASK_PAIRS = 2_000_000
+# Orders of one product whose pairs a task ranks.
+RANKED_ORDERS = 200_000
 NO_CATEGORY, ALL_CATEGORIES = "Sin_Categoria", "Total"
 
 
@@ -28,11 +30,13 @@ def companions(lines: DataFrame, k: int, order_block: int = ORDER_BLOCK) -> Data
     """``product_id, rank, companion_id, together, either, similarity`` for the ``k`` closest companions.
 
     Similarity is the share of orders with both among the orders with either. Pairs are
-    formed within orders and counted before they are shuffled. An order with more than
-    ``order_block`` products is dealt out in blocks, each of which meets all of the order's
-    products in a task of its own. There are as many tasks as the number of pairs calls for, since
-    few products make many pairs. Products bring along in how many orders they are, so
-    that the pairs need no further join.
+    formed within orders. An order with more than ``order_block`` products is dealt out in
+    blocks, each of which meets all of the order's products in a task of its own. There are as
+    many tasks as the number of pairs calls for, since few products make many pairs. Products
+    bring along in how many orders they are, so that the pairs need no further join.
+
+    Pairs are shuffled once, to the task that ranks their product, so only the ``k`` best leave it.
+    The companions of a product in very many orders are dealt out to several such tasks.
     """
     items = written(lines.select("order_id", "product_id").distinct(), "ordered-products")
     sizes = items.groupBy("order_id").agg(F.count(F.lit(1)).alias("products"))
@@ -46,25 +50,21 @@ def companions(lines: DataFrame, k: int, order_block: int = ORDER_BLOCK) -> Data
         "order_id", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - F.lit(1).cast("long"))).alias("block"),
         F.col("product_id").alias("companion_id"), F.col("orders").alias("companion_orders"),
     )
+    share = F.pmod(F.xxhash64("companion_id"), 1 + F.floor(F.col("orders") / RANKED_ORDERS)).alias("share")
     rated = (
         own.repartition(tasks, "order_id", "block").join(every.repartition(tasks, "order_id", "block"), ["order_id", "block"])
-        .where(F.col("product_id") < F.col("companion_id"))
-        .groupBy("product_id", "companion_id")
-        .agg(F.count(F.lit(1)).alias("together"), F.max(F.col("orders") + F.col("companion_orders")).alias("orders"))
+        .where(F.col("product_id") != F.col("companion_id"))
+        .select("product_id", share, "companion_id", (F.col("orders") + F.col("companion_orders")).alias("orders"))
+        .repartition(tasks, "product_id", "share")
+        .groupBy("product_id", "share", "companion_id")
+        .agg(F.count(F.lit(1)).alias("together"), F.max("orders").alias("orders"))
         .withColumn("either", F.col("orders") - F.col("together"))
         .withColumn("similarity", F.col("together") / F.col("either"))
     )
-    sides = F.array(
-        F.struct(F.col("product_id").alias("a"), F.col("companion_id").alias("b")),
-        F.struct(F.col("companion_id").alias("a"), F.col("product_id").alias("b")),
-    )
-    both = rated.select(F.explode(sides).alias("s"), "together", "either", "similarity")
-    best = Window.partitionBy("product_id").orderBy(F.desc("similarity"), "companion_id")
-    return (
-        both.select(F.col("s.a").alias("product_id"), F.col("s.b").alias("companion_id"), "together", "either", "similarity")
-        .withColumn("rank", F.row_number().over(best))
-        .where(F.col("rank") <= k)
-        .select("product_id", "rank", "companion_id", "together", "either", "similarity")
+    best = lambda *keys: F.row_number().over(Window.partitionBy(*keys).orderBy(F.desc("similarity"), "companion_id"))
+    near = rated.withColumn("rank", best("product_id", "share")).where(F.col("rank") <= k)
+    return near.withColumn("rank", best("product_id")).where(F.col("rank") <= k).select(
+        "product_id", "rank", "companion_id", "together", "either", "similarity"
     )
 
 
@@ -74,11 +74,21 @@ def customer_offers(bought: DataFrame, offered: DataFrame, going_with: DataFrame
     ``bought`` has a row per ``customer_id`` and ``product_id``; ``offered`` the ``product_id`` that may be
     offered; ``going_with`` the companions of products. A candidate scores the sum of its similarities
     to the customer's products, each cut to six decimals so that sums are exact.
+
+    Each purchase takes the list of its companions to the task of its customer, where all else is
+    done, so candidates are never shuffled one by one.
     """
     allowed = going_with.join(offered.select(F.col("product_id").alias("companion_id")), "companion_id", "left_semi")
-    millionths = allowed.select("product_id", "companion_id", F.expr("(1000000 * together) div either").alias("share"))
-    scored = bought.join(millionths, "product_id").groupBy("customer_id", "companion_id").agg(F.sum("share").alias("share"))
-    fresh = scored.withColumnRenamed("companion_id", "product_id").join(bought, ["customer_id", "product_id"], "left_anti")
+    millionths = F.expr("cast((1000000 * together) div either as int)").alias("share")
+    lists = allowed.select("product_id", F.struct("companion_id", millionths).alias("c")).groupBy("product_id").agg(F.collect_list("c").alias("c"))
+    compact = lists.select("product_id", F.col("c.companion_id").alias("companions"), F.col("c.share").alias("shares"))
+    met = bought.join(compact, "product_id", "left").repartition("customer_id")
+    # A product that the customer has is listed without a share.
+    has = F.array(F.struct(F.col("product_id").alias("product_id"), F.lit(None).cast("int").alias("share")))
+    goes = F.zip_with("companions", "shares", lambda c, share: F.struct(c.alias("product_id"), share.alias("share")))
+    candidates = met.select("customer_id", F.inline(F.when(F.col("companions").isNull(), has).otherwise(F.concat(has, goes))))
+    scored = candidates.groupBy("customer_id", "product_id").agg(F.sum("share").alias("share"), F.bool_or(F.col("share").isNull()).alias("has"))
+    fresh = scored.where(F.col("share").isNotNull() & (~F.col("has") | F.col("customer_id").isNull()))
     best = Window.partitionBy("customer_id").orderBy(F.desc("share"), "product_id")
     return fresh.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= n).select(
         "customer_id", "rank", "product_id", F.expr("cast(cast(share as decimal(32,0)) * 0.000001BD as decimal(38,6))").alias("score")
